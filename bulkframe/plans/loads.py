@@ -47,7 +47,7 @@ def new_load_id() -> str:
 
 
 def bulk_insert_tenant_copy(spark: SparkSession, data_dir: str, source: str = "lake_market",
-                            target: str = "tenant_copy", batch_size: int = 1000, load_id: str | None = None,
+                            target: str = "tenant_copy", batch_size: int = 1000, load_id: str = "tenant-copy-1",
                             store_root: str | None = None) -> DataFrame:
     """Append one schema's stored products into another schema unchanged, in sku order.
 

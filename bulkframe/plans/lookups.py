@@ -107,26 +107,37 @@ def lookup_products_typed_keys(spark: SparkSession, data_dir: str, schema: str =
     return bulk_lookup(store, typed, ["id"], unique_target_key=True)
 
 
-def _valid_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct ``(request_id, target_schema, sku)`` of calls with an enabled route and no NULL sku."""
-    keys = read_table(spark, data_dir, "lookup_keys")
+def valid_request_keys(keys: DataFrame, routes: DataFrame) -> DataFrame:
+    """Distinct ``(request_id, target_schema, sku)`` of calls with an enabled route and no NULL sku.
+
+    ``routes`` holds the enabled ``route, target_schema`` pairs.
+    """
     with_null = keys.where(F.col("sku").isNull()).select("request_id").distinct()
-    routed = keys.join(P.enabled_routes(spark, data_dir), "route", "inner")
+    routed = keys.join(routes, "route", "inner")
     valid = salted_join(routed, with_null, ["request_id"], "left_anti")
     return valid.select("request_id", "target_schema", "sku").distinct()
 
 
-def lookup_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid lookup call answered in one job: its schema's rows whose sku it asked for.
+def answer_requests(keys: DataFrame, routes: DataFrame, store: DataFrame) -> DataFrame:
+    """For every valid call in ``keys``, its schema's stored rows whose sku it asked for.
 
-    Hot keys (one sku asked for by many calls) are salted across tasks.
+    Repeated keys never repeat rows; calls stay apart even when they ask for the same rows;
+    hot keys (one sku asked for by many calls) are salted across tasks.
     """
-    store = read_table(spark, data_dir, "product_store")
-    req = _valid_request_keys(spark, data_dir)
-    joined = salted_join(req, store, ["target_schema", "sku"], "inner")
+    joined = salted_join(valid_request_keys(keys, routes), store, ["target_schema", "sku"], "inner")
     return joined.select("request_id", *P.STORE_COLUMNS)
 
 
+def _valid_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valid_request_keys(read_table(spark, data_dir, "lookup_keys"), P.enabled_routes(spark, data_dir))
+
+
+def lookup_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid lookup call answered in one job: its schema's rows whose sku it asked for."""
+    return answer_requests(read_table(spark, data_dir, "lookup_keys"), P.enabled_routes(spark, data_dir),
+                           read_table(spark, data_dir, "product_store"))
+
+
 def lookup_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lookup call: keys sent, distinct keys, outcome and rows matched."""
     keys = read_table(spark, data_dir, "lookup_keys")
