@@ -34,8 +34,10 @@ def enum_ordinal(col: Column | str, values: Sequence[str]) -> Column:
 
 
 def enum_from_ordinal(col: Column | str, values: Sequence[str]) -> Column:
-    """Name of a zero-based position; NULL for NULL."""
-    return F.element_at(F.array(*[F.lit(v) for v in values]), _c(col).cast("int") + 1)
+    """Name of a zero-based position; NULL for NULL and for positions outside the list."""
+    pos = _c(col).cast("int")
+    inside = pos.isNotNull() & (pos >= 0) & (pos < len(values))
+    return F.when(inside, F.element_at(F.array(*[F.lit(v) for v in values]), pos + 1))
 
 
 def code_of(col: Column | str, codes: Mapping[str, int]) -> Column:

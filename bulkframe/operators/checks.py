@@ -56,7 +56,8 @@ def type_rules(valid: Mapping[str, tuple[Column, Column]]) -> list:
 
 
 def repeat_violations(rows: DataFrame, context: Sequence[str], group: Sequence[str], key: Column,
-                      column: str, order: str, existing: DataFrame | None = None) -> DataFrame:
+                      column: str, order: str, existing: DataFrame | None = None,
+                      row_bound: int | None = None) -> DataFrame:
     """UNIQUE: rows whose key equals an earlier row's in the group, or an existing key.
 
     Within the input each later occurrence is reported and the first is not; a key already
@@ -70,17 +71,17 @@ def repeat_violations(rows: DataFrame, context: Sequence[str], group: Sequence[s
     if existing is not None:
         claims = claims.unionByName(existing.select(*group, "_bf_key", F.lit(0).cast("bigint").alias("_bf_first")))
     firsts = claims.groupBy(*group, "_bf_key").agg(F.min("_bf_first").alias("_bf_first"))
-    hits = salted_join(keyed, firsts, [*group, "_bf_key"], "inner", salt_cols=list(context))
+    hits = salted_join(keyed, firsts, [*group, "_bf_key"], "inner", salt_cols=list(context), row_bound=row_bound)
     return hits.where(F.col(order) > F.col("_bf_first")).select(
         *context, F.lit(column).alias("column"), F.lit("unique").alias("rule"), F.lit(UNIQUE).alias("sqlstate"))
 
 
 def reference_violations(rows: DataFrame, context: Sequence[str], column: str, parent: DataFrame,
-                         parent_column: str) -> DataFrame:
+                         parent_column: str, row_bound: int | None = None) -> DataFrame:
     """FOREIGN KEY: non-NULL references absent from the parent; NULL references pass."""
     refs = rows.select(*context, F.col(column).alias("_bf_ref")).where(F.col("_bf_ref").isNotNull())
     parents = parent.select(F.col(parent_column).alias("_bf_ref")).where(F.col("_bf_ref").isNotNull()).distinct()
-    missing = salted_join(refs, parents, ["_bf_ref"], "left_anti", salt_cols=list(context))
+    missing = salted_join(refs, parents, ["_bf_ref"], "left_anti", salt_cols=list(context), row_bound=row_bound)
     return missing.select(*context, F.lit(column).alias("column"), F.lit("foreign_key").alias("rule"),
                           F.lit(FOREIGN_KEY).alias("sqlstate"))
 

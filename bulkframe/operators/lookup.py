@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bulkframe.functions.values import is_uuid
-from bulkframe.operators.skew import salted_join
+from bulkframe.operators.skew import quoted, salted_join
 from bulkframe.spec import BulkError
 
 
@@ -24,10 +24,10 @@ def first_null_key(keys: DataFrame, key_columns: Sequence[str], position: str):
     """``(position, column)`` of the first key with a NULL part, in key column order, or None."""
     any_null = F.lit(False)
     for c in key_columns:
-        any_null = any_null | F.col(c).isNull()
+        any_null = any_null | quoted(c).isNull()
     which = None
     for c in reversed(list(key_columns)):
-        which = F.lit(c) if which is None else F.when(F.col(c).isNull(), F.lit(c)).otherwise(which)
+        which = F.lit(c) if which is None else F.when(quoted(c).isNull(), F.lit(c)).otherwise(which)
     found = (keys.where(any_null)
              .agg(F.min(F.struct(F.col(position).alias("p"), which.alias("c"))).alias("first"))
              .collect()[0]["first"])
@@ -39,7 +39,7 @@ def require_keys(keys: DataFrame, key_columns: Sequence[str], position: str | No
     if position is None:
         cond = F.lit(False)
         for c in key_columns:
-            cond = cond | F.col(c).isNull()
+            cond = cond | quoted(c).isNull()
         if keys.where(cond).limit(1).count():
             raise BulkError("lookup key has a NULL part", rule="null_key")
         return
@@ -59,7 +59,7 @@ def cast_keys(keys: DataFrame, target: DataFrame, on: Sequence[str], uuid_column
     bad = F.lit(False)
     for c in on:
         dtype = target.schema[c].dataType
-        src = F.col(c)
+        src = quoted(c)
         if c in uuid_columns:
             cast = F.when(is_uuid(src), F.lower(src.cast("string")))
         else:
@@ -85,7 +85,7 @@ def bulk_lookup(target: DataFrame, keys: DataFrame, on: Sequence[str], *, unique
     column), its hot values are salted so one key's rows do not land in one task.
     """
     require_keys(keys, on, position)
-    distinct = keys.select(*on).distinct()
+    distinct = keys.select(*[quoted(c) for c in on]).distinct()
     if unique_target_key:
-        return target.join(distinct, list(on), "left_semi").select(*target.columns)
+        return target.join(distinct, list(on), "left_semi").select(*[quoted(c) for c in target.columns])
     return salted_join(target, distinct, list(on), "left_semi")

@@ -19,12 +19,14 @@ MAX_BROADCAST_RUNS = 200_000
 
 
 def with_positions(df: DataFrame, order_by: list[str], partition_by: list[str] | None = None,
-                   position: str = "position", num_partitions: int | None = None) -> DataFrame:
+                   position: str = "position", num_partitions: int | None = None,
+                   stats: dict | None = None) -> DataFrame:
     """Add ``position``: 1..n within each ``partition_by`` group in ``order_by`` order.
 
     ``order_by`` should be unique within a group, or rows that tie on it should be identical;
     otherwise tied rows may swap positions. The numbered rows are written once under the
-    shared root, so positions stay stable when tasks are retried.
+    shared root, so positions stay stable when tasks are retried. ``stats``, when given,
+    receives ``rows`` (rows numbered) and ``runs`` (size of the offsets table).
     """
     groups = list(partition_by or [])
     keys = groups + list(order_by)
@@ -45,7 +47,10 @@ def with_positions(df: DataFrame, order_by: list[str], partition_by: list[str] |
                           "_bf_first",
                           F.coalesce(F.sum("_bf_rows").over(earlier), F.lit(0)).alias("_bf_before"))
     # At most (partitions + groups) runs exist; broadcast only when that count is checked.
-    if not groups or offsets.count() <= MAX_BROADCAST_RUNS:
+    size = runs.agg(F.count(F.lit(1)).alias("runs"), F.sum("_bf_rows").alias("rows")).collect()[0]
+    if stats is not None:
+        stats["runs"], stats["rows"] = int(size["runs"]), int(size["rows"] or 0)
+    if size["runs"] <= MAX_BROADCAST_RUNS:
         offsets = F.broadcast(offsets)
     cond = numbered["_bf_part"] == F.col("_bf_o_part")
     for g, a in zip(groups, group_alias):

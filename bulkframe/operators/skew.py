@@ -21,6 +21,11 @@ MAX_HOT_KEYS = 10_000
 MAX_BUCKETS = 100_000
 
 
+def quoted(name: str):
+    """A column reference that takes ``name`` literally, even with dots, spaces or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """Rows per key above which a key is split over several tasks."""
     return int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
@@ -34,36 +39,40 @@ def find_hot_keys(df: DataFrame, on: list[str], threshold: int | None = None) ->
     """
     threshold = threshold or hot_key_rows(df.sparkSession)
     fraction = min(1.0, 1000.0 / threshold)
-    sample = df.select(*on)
+    sample = df.select(*[quoted(c) for c in on])
     not_null = F.lit(True)
     for c in on:
-        not_null = not_null & F.col(c).isNotNull()
+        not_null = not_null & quoted(c).isNotNull()
     sample = sample.where(not_null)
     if fraction < 1.0:
         sample = sample.sample(fraction=fraction, seed=17)
     est = (F.count(F.lit(1)) / F.lit(fraction)).alias("_bf_est")
-    rows = (sample.groupBy(*on).agg(est).where(F.col("_bf_est") >= threshold)
-            .orderBy(F.desc("_bf_est"), *on).limit(MAX_HOT_KEYS).collect())
+    rows = (sample.groupBy(*[quoted(c) for c in on]).agg(est).where(F.col("_bf_est") >= threshold)
+            .orderBy(F.desc("_bf_est"), *[quoted(c) for c in on]).limit(MAX_HOT_KEYS).collect())
     return [tuple(r[c] for c in on) + (min(MAX_BUCKETS, max(2, math.ceil(r["_bf_est"] / threshold))),)
             for r in rows]
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
-                salt_cols: list[str] | None = None, threshold: int | None = None) -> DataFrame:
+                salt_cols: list[str] | None = None, threshold: int | None = None,
+                row_bound: int | None = None) -> DataFrame:
     """``left.join(right, on, how)`` with the hot keys of ``left`` spread over salt buckets.
 
     ``how`` is one of inner, left, left_semi, left_anti. ``salt_cols`` pick the left columns
     hashed into a bucket (default: all of them); they must be deterministic. Output keeps the
-    left columns in order, then the right's non-key columns.
+    left columns in order, then the right's non-key columns. ``row_bound`` is a known upper
+    bound on the rows of ``left``; below the hot-key threshold no key can be hot, so the
+    sampling pass is skipped.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
     spark = left.sparkSession
     right_cols = [c for c in right.columns if c not in on]
     out_cols = list(left.columns) + ([] if how in ("left_semi", "left_anti") else right_cols)
-    hot = find_hot_keys(left, on, threshold)
+    threshold = threshold or hot_key_rows(spark)
+    hot = [] if row_bound is not None and row_bound < threshold else find_hot_keys(left, on, threshold)
     if not hot:
-        return left.join(right, on, how).select(*out_cols)
+        return left.join(right, on, how).select(*[quoted(c) for c in out_cols])
     key_fields = [left.schema[c] for c in on]
     hot_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields]
                               + [T.StructField("_bf_buckets", T.IntegerType(), False)])
@@ -72,11 +81,11 @@ def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "in
     buckets = F.col("_bf_buckets")
     salted_left = (left.join(hot_df, on, "left")
                    .withColumn("_bf_salt", F.when(buckets.isNull(), F.lit(0))
-                               .otherwise(F.pmod(F.xxhash64(*salt_source), buckets).cast("int")))
+                               .otherwise(F.pmod(F.xxhash64(*[quoted(c) for c in salt_source]), buckets).cast("int")))
                    .drop("_bf_buckets"))
     salted_right = (right.join(hot_df, on, "left")
                     .withColumn("_bf_salt", F.explode(
                         F.when(buckets.isNull(), F.array(F.lit(0)))
                         .otherwise(F.sequence(F.lit(0), buckets - 1))))
                     .drop("_bf_buckets"))
-    return salted_left.join(salted_right, [*on, "_bf_salt"], how).select(*out_cols)
+    return salted_left.join(salted_right, [*on, "_bf_salt"], how).select(*[quoted(c) for c in out_cols])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bulkframe.functions import copy_text as X
 from bulkframe.plans import products as P
-from bulkframe.plans.feed import map_feed_to_rows
+from bulkframe.plans.feed import distinct_records, map_feed_to_rows
 from bulkframe.session import work_dir
 from bulkframe.sources.tables import read_table
 
@@ -37,13 +37,12 @@ def export_exact_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_floats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed doubles in COPY text form: shortest round-trip digits, NaN and signed Infinity."""
-    feed = read_table(spark, data_dir, "product_feed").where(F.col("record").isNotNull()).dropDuplicates(["feed_seq"])
     rec = F.col("record")
     point = rec.getField("shipping").getField("point")
-    return feed.select(
-        "feed_seq", X.float_text(rec.getField("weight_kg")).alias("weight_text"),
-        X.float_text(point.getField("latitude")).alias("latitude_text"),
-        X.float_text(point.getField("longitude")).alias("longitude_text"))
+    picked = distinct_records(spark, data_dir, rec.getField("weight_kg").alias("w"),
+                              point.getField("latitude").alias("lat"), point.getField("longitude").alias("lon"))
+    return picked.select("feed_seq", X.float_text("w").alias("weight_text"), X.float_text("lat").alias("latitude_text"),
+                         X.float_text("lon").alias("longitude_text"))
 
 
 def export_temporal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,14 @@ from bulkframe.plans import products as P
 from bulkframe.sources.tables import read_table
 
 
-def _distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One feed row per feed_seq with a non-NULL record; redelivered copies are identical."""
+def distinct_records(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
+    """``columns`` of one feed row per feed_seq with a non-NULL record.
+
+    Redelivered copies are identical, so any copy stands. The columns are projected before
+    de-duplicating, so the scan reads only the nested fields they use.
+    """
     feed = read_table(spark, data_dir, "product_feed")
-    return feed.where(F.col("record").isNotNull()).dropDuplicates(["feed_seq"])
+    return feed.where(F.col("record").isNotNull()).select("feed_seq", *columns).dropDuplicates(["feed_seq"])
 
 
 def map_feed_to_rows(spark: SparkSession, data_dir: str, route: str = "north-shop",
@@ -27,9 +31,10 @@ def map_feed_to_rows(spark: SparkSession, data_dir: str, route: str = "north-sho
 
 def feed_violation_report(spark: SparkSession, data_dir: str, rules=P.ALL_RULES) -> DataFrame:
     """Every violation each enabled route's load would hit, by position, column and rule."""
-    positioned = P.positioned_feed(spark, data_dir)
+    stats: dict = {}
+    positioned = P.positioned_feed(spark, data_dir, stats=stats)
     rows = P.map_rows(positioned, 1000)
-    return P.feed_violations(spark, data_dir, positioned, rows, rules=rules)
+    return P.feed_violations(spark, data_dir, positioned, rows, rules=rules, row_bound=stats["rows"])
 
 
 def check_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,15 +135,15 @@ def import_batch_manifest(spark: SparkSession, data_dir: str, batch_size: int =
 
 def enum_to_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status stored by its constant name, flagged when outside the declared values."""
-    status = F.col("record").getField("status")
-    return _distinct_records(spark, data_dir).select(
-        "feed_seq", status.alias("status"), enum_valid(status, P.STATUS_VALUES).alias("valid"))
+    status = F.col("status")
+    return distinct_records(spark, data_dir, F.col("record").getField("status").alias("status")).select(
+        "feed_seq", status, enum_valid(status, P.STATUS_VALUES).alias("valid"))
 
 
 def enum_to_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status stored as its zero-based declared position; unknown names are flagged, not stored."""
-    status = F.col("record").getField("status")
-    return _distinct_records(spark, data_dir).select(
+    status = F.col("status")
+    return distinct_records(spark, data_dir, F.col("record").getField("status").alias("status")).select(
         "feed_seq", enum_ordinal(status, P.STATUS_VALUES).alias("status_ordinal"),
         enum_valid(status, P.STATUS_VALUES).alias("valid"))
 
@@ -146,10 +151,12 @@ def enum_to_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write converters: the money struct to amount and currency, priority names to codes."""
     rec = F.col("record")
-    priority = rec.getField("priority")
-    return _distinct_records(spark, data_dir).select(
-        "feed_seq", rec.getField("price").getField("amount").alias("price"),
-        rec.getField("price").getField("currency").alias("currency"),
+    picked = distinct_records(spark, data_dir, rec.getField("price").alias("money"),
+                              rec.getField("priority").alias("priority_name"))
+    priority = F.col("priority_name")
+    return picked.select(
+        "feed_seq", F.col("money").getField("amount").alias("price"),
+        F.col("money").getField("currency").alias("currency"),
         code_of(priority, P.PRIORITY_CODES).alias("priority"),
         (priority.isNull() | priority.isin(list(P.PRIORITY_CODES))).alias("priority_valid"))
 
@@ -158,16 +165,14 @@ def flatten_embedded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embedded shipping address as prefixed flat columns; a NULL parent nulls its leaves."""
     ship = F.col("record").getField("shipping")
     point = ship.getField("point")
-    return _distinct_records(spark, data_dir).select(
-        "feed_seq", ship.getField("city").alias("shipping_city"),
-        point.getField("latitude").alias("shipping_geo_latitude"),
-        point.getField("longitude").alias("shipping_geo_longitude"))
+    return distinct_records(spark, data_dir, ship.getField("city").alias("shipping_city"),
+                            point.getField("latitude").alias("shipping_geo_latitude"),
+                            point.getField("longitude").alias("shipping_geo_longitude"))
 
 
 def project_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The to-one maker reference replaced by its key; the parent table is not read."""
-    return _distinct_records(spark, data_dir).select(
-        "feed_seq", F.col("record").getField("maker").getField("id").alias("maker_id"))
+    return distinct_records(spark, data_dir, F.col("record").getField("maker").getField("id").alias("maker_id"))
 
 
 def project_insertable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,8 +190,10 @@ def fill_omitted_columns(spark: SparkSession, data_dir: str, route: str = "pine-
     gives the same value; other columns are never filled in.
     """
     P.resolve_route(spark, data_dir, route)
-    rec = _distinct_records(spark, data_dir).where(F.col("route") == F.lit(route))
-    rid = F.col("record").getField("id")
+    feed = read_table(spark, data_dir, "product_feed").where(
+        (F.col("route") == F.lit(route)) & F.col("record").isNotNull())
+    rec = feed.select("feed_seq", F.col("record").getField("id").alias("raw_id")).dropDuplicates(["feed_seq"])
+    rid = F.col("raw_id")
     return rec.select(
         "feed_seq",
         F.when(rid.isNull(), generated_uuid(F.lit(namespace), F.lit(route), F.col("feed_seq")))

@@ -110,10 +110,11 @@ def import_feed(spark: SparkSession, data_dir: str, route: str, batch_size: int,
     except BulkError as err:
         timer.record("error")
         return (known["target_schema"] if known else None), "error", None, err
-    positioned = P.positioned_feed(spark, data_dir, route)
+    stats: dict = {}
+    positioned = P.positioned_feed(spark, data_dir, route, stats=stats)
     rows = P.map_rows(positioned, batch_size)
     existing = stored_rows(spark, data_dir, table).where(F.col("target_schema") == F.lit(schema))
-    violations = P.feed_violations(spark, data_dir, positioned, rows, stored=existing)
+    violations = P.feed_violations(spark, data_dir, positioned, rows, stored=existing, row_bound=stats["rows"])
     fresh_id = generated_uuid(F.lit(load_id), F.col("route"), F.col("position"))
     stamped = rows.select(
         *[F.coalesce(F.col("id"), fresh_id).alias("id") if c == "id" else
@@ -180,10 +181,11 @@ def import_products_all_routes(spark: SparkSession, data_dir: str, batch_size: i
     if status.where(~F.coalesce(F.col("enabled"), F.lit(False))).limit(1).count():
         timer.record("error")
         return report("error")
-    positioned = P.positioned_feed(spark, data_dir)
+    stats: dict = {}
+    positioned = P.positioned_feed(spark, data_dir, stats=stats)
     rows = P.map_rows(positioned, batch_size)
     existing = stored_rows(spark, data_dir, table)
-    violations = P.feed_violations(spark, data_dir, positioned, rows, stored=existing)
+    violations = P.feed_violations(spark, data_dir, positioned, rows, stored=existing, row_bound=stats["rows"])
     fresh_id = generated_uuid(F.lit(load_id), F.col("route"), F.col("position"))
     stamped = rows.select(
         "route", *[F.coalesce(F.col("id"), fresh_id).alias("id") if c == "id" else

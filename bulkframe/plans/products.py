@@ -73,12 +73,30 @@ ROW_COLUMNS = ["id", "target_schema", "sku", "category", "name", "description",
 # Columns a feed load must not leave NULL (the id may be generated instead).
 FEED_NOT_NULL = ["sku", "category", "name", "price", "currency", "status"]
 
-MAX_ROUTES = 10_000
+# Lookup tables whose planned size is at most this many bytes are broadcast.
+MAX_DIMENSION_BYTES = 8 * 1024 * 1024
 
 
-def small_dimension(df: DataFrame, max_rows: int = MAX_ROUTES) -> DataFrame:
-    """Mark a lookup table for broadcast after checking that it is small."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+MAX_DIMENSION_ROWS = 100_000
+
+
+def planned_size(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, from file sizes; no job runs."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def small_dimension(df: DataFrame, max_bytes: int = MAX_DIMENSION_BYTES) -> DataFrame:
+    """Mark a lookup table for broadcast once its size is checked to be small.
+
+    The planned size is used when the plan offers one; otherwise the rows are counted.
+    """
+    size = planned_size(df)
+    if size is not None:
+        return F.broadcast(df) if size <= max_bytes else df
+    return F.broadcast(df) if df.limit(MAX_DIMENSION_ROWS + 1).count() <= MAX_DIMENSION_ROWS else df
 
 
 def tenant_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,11 +136,12 @@ def mapped_columns(feed: DataFrame) -> dict[str, Column]:
     return flat_values("record", feed_leaves(feed), feed_converters())
 
 
-def positioned_feed(spark: SparkSession, data_dir: str, route: str | None = None) -> DataFrame:
+def positioned_feed(spark: SparkSession, data_dir: str, route: str | None = None,
+                    stats: dict | None = None) -> DataFrame:
     """Feed rows of enabled routes with their one-based position per route in feed_seq order.
 
     NULL records and redelivered copies take positions too. With ``route`` only that route
-    is numbered; it must be enabled.
+    is numbered; it must be enabled. ``stats["rows"]`` receives the number of rows numbered.
     """
     feed = read_table(spark, data_dir, "product_feed")
     routes = enabled_routes(spark, data_dir)
@@ -130,7 +149,7 @@ def positioned_feed(spark: SparkSession, data_dir: str, route: str | None = None
         resolve_route(spark, data_dir, route)
         feed = feed.where(F.col("route") == F.lit(route))
     routed = feed.join(routes, "route", "inner").select("route", "target_schema", "feed_seq", "record")
-    return with_positions(routed, ["feed_seq"], ["route"])
+    return with_positions(routed, ["feed_seq"], ["route"], stats=stats)
 
 
 def map_rows(positioned: DataFrame, batch_size: int) -> DataFrame:
@@ -150,12 +169,13 @@ ROW_RULES = ("null_record", "type", "not_null", "check")
 
 
 def feed_violations(spark: SparkSession, data_dir: str, positioned: DataFrame, rows: DataFrame,
-                    stored: DataFrame | None = None, rules=ALL_RULES) -> DataFrame:
+                    stored: DataFrame | None = None, rules=ALL_RULES, row_bound: int | None = None) -> DataFrame:
     """Every rule a load of each route would break, by route, position, column and rule.
 
     ``positioned`` holds all feed rows with positions (NULL records included), ``rows`` the
     mapped rows of the same feed, ``stored`` the rows already in the store. Only the named
-    ``rules`` are evaluated.
+    ``rules`` are evaluated. ``row_bound``, when known, caps the rows of ``positioned``; it
+    lets the key joins skip looking for hot keys that cannot exist.
     """
     rules = set(rules)
     parts = []
@@ -186,11 +206,12 @@ def feed_violations(spark: SparkSession, data_dir: str, positioned: DataFrame, r
         for column, key in (("sku", F.col("sku")), ("id", F.lower(F.col("id")))):
             existing = stored_keys.select("route", key.alias("_bf_key")).where(F.col("_bf_key").isNotNull()).distinct()
             parts.append(checks.repeat_violations(rows, VIOLATION_CONTEXT, ["route"], key, column, "position",
-                                                  existing=existing))
+                                                  existing=existing, row_bound=row_bound))
 
     if "foreign_key" in rules:
         makers = read_table(spark, data_dir, "makers")
-        parts.append(checks.reference_violations(rows, VIOLATION_CONTEXT, "maker_id", makers, "maker_id"))
+        parts.append(checks.reference_violations(rows, VIOLATION_CONTEXT, "maker_id", makers, "maker_id",
+                                                 row_bound=row_bound))
 
     out = parts[0].select(*VIOLATION_COLUMNS)
     for part in parts[1:]:
