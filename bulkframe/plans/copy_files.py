@@ -107,9 +107,10 @@ def import_copy_files(spark: SparkSession, data_dir: str, store_root: str | None
 
     status = (files.join(row_flags, "file_name", "left").join(repeated, "file_name", "left")
               .join(dangling, "file_name", "left"))
-    flag = lambda c: F.coalesce(F.col(c), F.lit(False))
-    static_bad = (flag("quarantine") | flag("route") | flag("not_null") | flag("check") | flag("type")
-                  | flag("_bf_u") | flag("_bf_fk"))
+    flags = ["quarantine", "route", "not_null", "check", "type", "_bf_u", "_bf_fk"]
+    static_bad = F.lit(False)
+    for c in flags:
+        static_bad = static_bad | F.coalesce(F.col(c), F.lit(False))
     status = materialize(status.withColumn("_bf_static_bad", static_bad), "copy-import-status")
 
     eligible = status.where(~F.col("_bf_static_bad")).select("file_name")
