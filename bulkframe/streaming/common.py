@@ -38,6 +38,21 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
+def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """The ids of the micro-batch outputs written under ``root`` (folders ``batch_id=<id>``)."""
+    if not path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            found.append(int(name.removeprefix("batch_id=")))
+    return sorted(found)
+
+
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All micro-batch outputs under ``root``; empty when none was written."""
     if not path_exists(spark, root):

@@ -128,3 +128,20 @@ def test_lookup_stream_answers_every_call_once(spark):
     common.run_to_end(start_lookup_answers(answers, common.folder_stream(spark, src, keys.schema, 1), cp))
     answers.finish()
     assert spark_rows(answers.result()) == spark_rows(lookup_all_requests(spark, folder))
+
+
+def test_lookup_stream_replayed_batch_replaces_its_output(spark):
+    folder = data_dir("odd")
+    keys = read_table(spark, folder, "lookup_keys")
+    src, out, cp = (work_dir(spark, n) for n in ("keys-src", "keys-out", "keys-cp"))
+    answers = LookupAnswers(spark, folder, out, keys.schema)
+    split_into_files(keys, src, "request_id", 4)
+    common.run_to_end(start_lookup_answers(answers, common.folder_stream(spark, src, keys.schema, 1), cp))
+    last = max(common.batch_ids(spark, answers.staged))
+    # Re-running the last batch, as a restart before its commit would, replaces its output.
+    again = work_dir(spark, "keys-again")
+    spark.read.parquet(f"{answers.staged}/batch_id={last}").select(*keys.columns).write.parquet(again)
+    answers.micro_batch(spark.read.parquet(again), last)
+    answers.finish()
+    assert spark_rows(answers.result()) == spark_rows(lookup_all_requests(spark, folder))
+    assert common.batch_ids(spark, answers.open) == list(range(last + 1))
