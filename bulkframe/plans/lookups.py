@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bulkframe.functions.values import is_uuid, name_of
@@ -205,3 +205,29 @@ def lookup_materialize_products(spark: SparkSession, data_dir: str, request_id:
     """Nested product records for the rows a sku lookup returns."""
     return materialize_products(lookup_products_by_sku(spark, data_dir, request_id))
 
+
+
+# Skus reported per route by the hot-key report.
+HOT_KEYS_PER_ROUTE = 10
+
+
+def lookup_hot_keys(spark: SparkSession, data_dir: str, top: int = HOT_KEYS_PER_ROUTE) -> DataFrame:
+    """Per route, the skus asked for by the most lookup calls, to size salting and caching.
+
+    ``calls`` counts the distinct calls asking for a sku, ``keys_sent`` every time it was sent
+    (repeats included). Ranks run 1..``top`` per route by calls, then keys sent, then sku, so
+    ties are broken the same way every run. NULL keys are not skus and are left out.
+
+    Both counts come from partial aggregations, so a sku asked for by a third of all calls
+    costs no more than any other. The rank filter lets Spark keep only the ``top`` best rows of
+    each route in every map task before the shuffle, so a busy route never gathers all its
+    skus into one task.
+    """
+    keys = read_table(spark, data_dir, "lookup_keys").where(F.col("sku").isNotNull())
+    per_call = keys.groupBy("route", "sku", "request_id").agg(F.count(F.lit(1)).alias("_bf_sent"))
+    per_sku = per_call.groupBy("route", "sku").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("_bf_sent").cast("bigint").alias("keys_sent"))
+    order = Window.partitionBy("route").orderBy(F.desc("calls"), F.desc("keys_sent"), F.asc("sku"))
+    ranked = per_sku.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= F.lit(top)).select(
+        "route", F.col("rank").cast("int"), "sku", F.col("calls").cast("bigint"), "keys_sent")

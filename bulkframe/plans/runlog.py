@@ -80,3 +80,22 @@ def store_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         allv = allv.unionByName(p)
     return allv.groupBy(*key, "rule").agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+
+
+def tenant_store_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, products, loads and batches per tenant schema of the store, to plan partitions.
+
+    ``products`` counts distinct ids (copies of a row share one), ``loads`` distinct load ids
+    and ``batches`` distinct (load, batch) pairs; ``first_update`` and ``last_update`` bound
+    the rows' ``updated_at``. Every count is exact: Spark expands the distinct counts into
+    partial aggregations on (schema, value), so a schema holding a third of the store is
+    spread over many tasks.
+    """
+    store = read_table(spark, data_dir, "product_store")
+    return store.groupBy("target_schema").agg(
+        F.count(F.lit(1)).alias("stored_rows"),
+        F.countDistinct("id").alias("products"),
+        F.countDistinct("load_id").alias("loads"),
+        F.countDistinct("load_id", "batch_no").alias("batches"),
+        F.min("updated_at").alias("first_update"),
+        F.max("updated_at").alias("last_update"))
