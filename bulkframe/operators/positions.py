@@ -44,12 +44,16 @@ def with_positions(df: DataFrame, order_by: list[str], partition_by: list[str] |
     group_alias = [f"_bf_g{i}" for i in range(len(groups))]
     offsets = runs.select(F.col("_bf_part").alias("_bf_o_part"),
                           *[F.col(g).alias(a) for g, a in zip(groups, group_alias)],
-                          "_bf_first",
+                          "_bf_first", "_bf_rows",
                           F.coalesce(F.sum("_bf_rows").over(earlier), F.lit(0)).alias("_bf_before"))
-    # At most (partitions + groups) runs exist; broadcast only when that count is checked.
-    size = runs.agg(F.count(F.lit(1)).alias("runs"), F.sum("_bf_rows").alias("rows")).collect()[0]
+    # One row per (partition, group) run: written once, so that every consumer of the
+    # positions reads this small table instead of aggregating the numbered rows again.
+    offsets = materialize(offsets, "position-offsets")
+    size = offsets.agg(F.count(F.lit(1)).alias("runs"), F.sum("_bf_rows").alias("rows")).collect()[0]
     if stats is not None:
         stats["runs"], stats["rows"] = int(size["runs"]), int(size["rows"] or 0)
+    offsets = offsets.drop("_bf_rows")
+    # At most (partitions + groups) runs exist; broadcast only when that count is checked.
     if size["runs"] <= MAX_BROADCAST_RUNS:
         offsets = F.broadcast(offsets)
     cond = numbered["_bf_part"] == F.col("_bf_o_part")
