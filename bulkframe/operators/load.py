@@ -37,12 +37,18 @@ def first_violation(violations: DataFrame, batch_size: int):
 
 
 def bulk_insert(table: PartitionedTable, rows: DataFrame, violations: DataFrame, *, batch_size: int,
-                mode: str = "atomic") -> WriteResult:
+                mode: str = "atomic", positioned: int | None = None) -> WriteResult:
     """Append staged ``rows`` (with ``position`` and ``batch_no``) unless ``violations`` say no.
 
     ``atomic``: any violation writes nothing. ``per_batch``: batches before the one holding
     the first violating position are written, that batch and later ones are not. Either way a
     violation raises :class:`BulkError` naming the position and batch, after any write.
+
+    ``positioned``, when given, is the number of input records numbered 1..n, of which
+    ``rows`` holds the mapped ones; a record that maps to no row must be reported as a
+    violation at its position. Every position before the first violation then holds a row,
+    so the rows and batches to write follow from the numbers alone and no counting pass runs;
+    the write's own row count still checks them.
     """
     if mode not in ("atomic", "per_batch"):
         raise ValueError("mode must be 'atomic' or 'per_batch'")
@@ -51,8 +57,13 @@ def bulk_insert(table: PartitionedTable, rows: DataFrame, violations: DataFrame,
         raise BulkError(f"load rejected at position {first_pos} (batch {first_batch})",
                         position=first_pos, batch=first_batch)
     keep = rows if not n_bad else rows.where(F.col("batch_no") < first_batch)
-    stats = keep.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("batch_no").alias("b")).collect()[0]
-    result = write_counted(table, keep, int(stats["n"]), int(stats["b"]))
+    if positioned is not None:
+        n = positioned if not n_bad else min(positioned, (first_batch - 1) * batch_size)
+        expected, batches = n, -(-n // batch_size)
+    else:
+        stats = keep.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("batch_no").alias("b")).collect()[0]
+        expected, batches = int(stats["n"]), int(stats["b"])
+    result = write_counted(table, keep, expected, batches)
     if n_bad:
         err = BulkError(f"batch {first_batch} rejected at position {first_pos}", position=first_pos,
                         batch=first_batch)

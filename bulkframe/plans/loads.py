@@ -122,7 +122,8 @@ def import_feed(spark: SparkSession, data_dir: str, route: str, batch_size: int,
           F.col("batch_no").cast("int").alias(c) if c == "batch_no" else F.col(c)
           for c in P.STORE_COLUMNS])
     try:
-        result = bulk_insert(table, stamped, violations, batch_size=batch_size, mode=mode)
+        result = bulk_insert(table, stamped, violations, batch_size=batch_size, mode=mode,
+                             positioned=stats["rows"])
     except BulkError as err:
         partial = getattr(err, "result", None)
         timer.record("error")

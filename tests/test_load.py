@@ -55,6 +55,23 @@ def test_clean_load_reports_rows_and_batches(spark):
     assert t.read().groupBy("batch_no").count().count() == 3
 
 
+@pytest.mark.parametrize("ids,batch_size", [([1, 2, 3, 4, -5], 2), ([1, 2, -3, 4, 5, 6, 7], 2),
+                                            ([-1, 2], 3), ([1, 2, 3, 4, 5, 6, 7], 3), ([1, 2, 3, -4], 4)])
+def test_known_record_count_gives_the_counted_result(spark, ids, batch_size):
+    """Rows and batches taken from the number of records equal those counted from the rows."""
+    results = []
+    for positioned in (None, len(ids)):
+        rows, violations = staged(spark, ids, batch_size)
+        t = table(spark)
+        try:
+            results.append(bulk_insert(t, rows, violations, batch_size=batch_size, mode="per_batch",
+                                       positioned=positioned))
+        except BulkError as err:
+            results.append(err.result)
+        results.append(sorted(r["id"] for r in t.read().collect()))
+    assert results[:2] == results[2:]
+
+
 def test_empty_input_writes_nothing(spark):
     rows, violations = staged(spark, [], 3)
     t = table(spark)
