@@ -20,33 +20,42 @@ from bulkframe.operators.skew import quoted, salted_join
 from bulkframe.spec import BulkError
 
 
-def first_null_key(keys: DataFrame, key_columns: Sequence[str], position: str):
-    """``(position, column)`` of the first key with a NULL part, in key column order, or None."""
+def key_report(keys: DataFrame, key_columns: Sequence[str], position: str | None):
+    """``(keys sent, first NULL key)`` from one pass over the keys.
+
+    The first NULL key is ``(position, column)``, the column being the first NULL part in key
+    column order, or None when no key has a NULL part. Without ``position`` it is
+    ``(None, None)`` when any key has a NULL part.
+    """
     any_null = F.lit(False)
     for c in key_columns:
         any_null = any_null | quoted(c).isNull()
-    which = None
-    for c in reversed(list(key_columns)):
-        which = F.lit(c) if which is None else F.when(quoted(c).isNull(), F.lit(c)).otherwise(which)
-    found = (keys.where(any_null)
-             .agg(F.min(F.struct(F.col(position).alias("p"), which.alias("c"))).alias("first"))
-             .collect()[0]["first"])
-    return None if found is None else (found["p"], found["c"])
+    if position is None:
+        first = F.max(any_null)
+    else:
+        which = None
+        for c in reversed(list(key_columns)):
+            which = F.lit(c) if which is None else F.when(quoted(c).isNull(), F.lit(c)).otherwise(which)
+        first = F.min(F.when(any_null, F.struct(F.col(position).alias("p"), which.alias("c"))))
+    row = keys.agg(F.count(F.lit(1)).alias("n"), first.alias("first")).collect()[0]
+    found = row["first"]
+    if position is None:
+        return int(row["n"]), ((None, None) if found else None)
+    return int(row["n"]), (None if found is None else (found["p"], found["c"]))
 
 
-def require_keys(keys: DataFrame, key_columns: Sequence[str], position: str | None = None) -> None:
-    """Raise when any key part is NULL, naming the first such position and column."""
-    if position is None:
-        cond = F.lit(False)
-        for c in key_columns:
-            cond = cond | quoted(c).isNull()
-        if keys.where(cond).limit(1).count():
-            raise BulkError("lookup key has a NULL part", rule="null_key")
-        return
-    hit = first_null_key(keys, key_columns, position)
+def require_keys(keys: DataFrame, key_columns: Sequence[str], position: str | None = None) -> int:
+    """Raise when any key part is NULL, naming the first such position and column.
+
+    Returns the number of keys sent, repeats included.
+    """
+    sent, hit = key_report(keys, key_columns, position)
+    if hit is not None and position is None:
+        raise BulkError("lookup key has a NULL part", rule="null_key")
     if hit is not None:
         raise BulkError(f"lookup key at position {hit[0]} has NULL {hit[1]}", position=hit[0],
                         column=hit[1], rule="null_key")
+    return sent
 
 
 def cast_keys(keys: DataFrame, target: DataFrame, on: Sequence[str], uuid_columns: Sequence[str] = (),
@@ -78,13 +87,16 @@ def cast_keys(keys: DataFrame, target: DataFrame, on: Sequence[str], uuid_column
 
 
 def bulk_lookup(target: DataFrame, keys: DataFrame, on: Sequence[str], *, unique_target_key: bool = False,
-                position: str | None = None) -> DataFrame:
+                position: str | None = None, stats: dict | None = None) -> DataFrame:
     """Target rows whose ``on`` columns equal one key tuple, all target columns in table order.
 
     Keys are checked for NULL parts first. When the target key may repeat (a non-unique
     column), its hot values are salted so one key's rows do not land in one task.
+    ``stats``, when given, receives ``keys_sent``, counted in the same pass as the check.
     """
-    require_keys(keys, on, position)
+    sent = require_keys(keys, on, position)
+    if stats is not None:
+        stats["keys_sent"] = sent
     distinct = keys.select(*[quoted(c) for c in on]).distinct()
     if unique_target_key:
         return target.join(distinct, list(on), "left_semi").select(*[quoted(c) for c in target.columns])

@@ -33,8 +33,12 @@ RUN_LOG_SCHEMA = T.StructType([
 log = logging.getLogger(__name__)
 
 
+# Session setting naming the run log folder; by default it lives under the shared root.
+RUN_LOG_CONF = "spark.bulkframe.runLogRoot"
+
+
 def default_log_root(spark: SparkSession) -> str:
-    return f"{shared_root(spark)}/bulkframe/run_log"
+    return spark.conf.get(RUN_LOG_CONF, None) or f"{shared_root(spark)}/bulkframe/run_log"
 
 
 class CallTimer:

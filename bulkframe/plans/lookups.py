@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bulkframe.functions.values import is_uuid, name_of
@@ -37,12 +37,15 @@ def _lookup_call(spark: SparkSession, data_dir: str, request_id: int | None, on:
         schema = P.resolve_route(spark, data_dir, route)
         timer.target_schema = schema
         target = read_table(spark, data_dir, "product_store").where(F.col("target_schema") == F.lit(schema))
-        found = materialize(bulk_lookup(target, keys, on, unique_target_key=unique_target_key,
-                                        position="key_pos"), "lookup")
+        stats: dict = {}
+        matched = Observation("lookup")
+        found = bulk_lookup(target, keys, on, unique_target_key=unique_target_key, position="key_pos", stats=stats)
+        # The rows written are counted by the write itself, so the run log needs no extra pass.
+        found = materialize(found.observe(matched, F.count(F.lit(1)).alias("rows")), "lookup")
     except BulkError:
         timer.record("error")
         raise
-    timer.record("success", rows=found.count(), keys_sent=keys.count())
+    timer.record("success", rows=int(matched.get["rows"]), keys_sent=stats["keys_sent"])
     return found
 
 

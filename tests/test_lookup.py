@@ -94,3 +94,22 @@ def test_lookups_stay_inside_one_schema(spark):
     assert bulk_lookup(tenant_a, spark.createDataFrame([(2,)], "id int"), ["id"]).count() == 0
     plan = tenant_a._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "tenant_a" in plan
+
+
+def test_lookup_call_logs_matched_rows_and_keys_sent(spark):
+    from bulkframe.operators.runlog import read_run_log
+    from bulkframe.plans.lookups import lookup_products_by_sku
+    from tests.conftest import data_dir, duck
+
+    folder = data_dir("sf0.01")
+    root = work_dir(spark, "run-log")
+    spark.conf.set("spark.bulkframe.runLogRoot", root)
+    try:
+        found = lookup_products_by_sku(spark, folder)
+    finally:
+        spark.conf.unset("spark.bulkframe.runLogRoot")
+    con = duck(folder)
+    first = con.execute("SELECT min(request_id) FROM lookup_keys").fetchone()[0]
+    sent = con.execute(f"SELECT count(*) FROM lookup_keys WHERE request_id = {first}").fetchone()[0]
+    logged = [r for r in read_run_log(spark, root).collect() if r["operation"] == "lookup"]
+    assert [(r["outcome"], r["rows"], r["keys_sent"]) for r in logged] == [("success", found.count(), sent)]
