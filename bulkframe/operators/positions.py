@@ -29,10 +29,14 @@ def with_positions(df: DataFrame, order_by: list[str], partition_by: list[str] |
     receives ``rows`` (rows numbered) and ``runs`` (size of the offsets table).
     """
     groups = list(partition_by or [])
-    keys = groups + list(order_by)
+    # Rows that tie on (groups, order_by) are identical copies, so their relative order does
+    # not matter; the scan-order id breaks the tie so that the range partitioner can split a
+    # key with many copies over several partitions instead of one.
+    keys = groups + list(order_by) + ["_bf_tie"]
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(n, *keys)
+    numbered = (df.withColumn("_bf_tie", F.monotonically_increasing_id())
+                .repartitionByRange(n, *keys)
                 .sortWithinPartitions(*keys)
                 .withColumn("_bf_part", F.spark_partition_id())
                 .withColumn("_bf_row", F.monotonically_increasing_id()))

@@ -28,6 +28,20 @@ def test_positions_without_groups_and_identical_copies(spark):
     assert got == [(1, 1), (2, 2), (2, 3), (3, 4)]
 
 
+def test_a_key_with_many_copies_is_split_over_partitions(spark):
+    # One (group, key) holds 6,000 identical copies, far more than any other key.
+    copies = spark.range(6000).select(F.lit("hot").alias("g"), F.lit(7).alias("k"), F.lit("same").alias("v"))
+    others = spark.createDataFrame([("hot", 1, "a"), ("hot", 100, "b")], "g string, k int, v string")
+    df = copies.unionByName(others).repartition(5)
+    stats: dict = {}
+    out = with_positions(df, ["k"], ["g"], num_partitions=8, stats=stats)
+    got = sorted((r["k"], r["position"]) for r in out.collect())
+    assert got == [(1, 1)] + [(7, p) for p in range(2, 6002)] + [(100, 6002)]
+    # The copies spread over several range partitions, so no task holds all of them; without
+    # the split there would be at most three runs, one per distinct key.
+    assert stats["runs"] >= 6
+
+
 @pytest.mark.parametrize("rows,size,batches", [
     (0, 3, 0), (1, 3, 1), (2, 3, 1), (3, 3, 1), (4, 3, 2), (6, 3, 2), (7, 3, 3),
     (1000, 1000, 1), (1001, 1000, 2), (2500, 1000, 3), (20000, 777, 26)])
