@@ -71,6 +71,11 @@ def _file_keys(rows: DataFrame) -> DataFrame:
             .where(F.col("key").isNotNull()))
 
 
+def _flag(column: str):
+    """A per-file rule flag that is false when the file has no row for that rule."""
+    return F.coalesce(F.col(column), F.lit(False))
+
+
 def import_copy_files(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Import COPY files into the store, each file atomic, in file name order.
 
@@ -107,10 +112,9 @@ def import_copy_files(spark: SparkSession, data_dir: str, store_root: str | None
 
     status = (files.join(row_flags, "file_name", "left").join(repeated, "file_name", "left")
               .join(dangling, "file_name", "left"))
-    flags = ["quarantine", "route", "not_null", "check", "type", "_bf_u", "_bf_fk"]
     static_bad = F.lit(False)
-    for c in flags:
-        static_bad = static_bad | F.coalesce(F.col(c), F.lit(False))
+    for c in ["quarantine", "route", "not_null", "check", "type", "_bf_u", "_bf_fk"]:
+        static_bad = static_bad | _flag(c)
     status = materialize(status.withColumn("_bf_static_bad", static_bad), "copy-import-status")
 
     eligible = status.where(~F.col("_bf_static_bad")).select("file_name")
@@ -124,11 +128,11 @@ def import_copy_files(spark: SparkSession, data_dir: str, store_root: str | None
     beaten = (claims.join(winners, "key", "inner").where(F.col("_bf_w") < F.col("file_name"))
               .select("file_name").unionByName(rejected_by_earlier).distinct().withColumn("_bf_late", F.lit(True)))
     status = status.join(beaten, "file_name", "left")
-    success = ~F.col("_bf_static_bad") & ~flag("_bf_late")
-    reason = (F.when(flag("quarantine"), F.lit("quarantine")).when(flag("route"), F.lit("route"))
-              .when(flag("not_null"), F.lit("not_null")).when(flag("check"), F.lit("check"))
-              .when(flag("type"), F.lit("type")).when(flag("_bf_u") | flag("_bf_late"), F.lit("unique"))
-              .when(flag("_bf_fk"), F.lit("foreign_key")))
+    success = ~F.col("_bf_static_bad") & ~_flag("_bf_late")
+    reason = (F.when(_flag("quarantine"), F.lit("quarantine")).when(_flag("route"), F.lit("route"))
+              .when(_flag("not_null"), F.lit("not_null")).when(_flag("check"), F.lit("check"))
+              .when(_flag("type"), F.lit("type")).when(_flag("_bf_u") | _flag("_bf_late"), F.lit("unique"))
+              .when(_flag("_bf_fk"), F.lit("foreign_key")))
     result = materialize(status.select(
         "file_name", "target_schema", F.when(success, F.lit("success")).otherwise(F.lit("error")).alias("outcome"),
         F.when(success, F.coalesce("n_rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("affected_rows"),
