@@ -145,3 +145,15 @@ def test_lookup_stream_replayed_batch_replaces_its_output(spark):
     answers.finish()
     assert spark_rows(answers.result()) == spark_rows(lookup_all_requests(spark, folder))
     assert common.batch_ids(spark, answers.open) == list(range(last + 1))
+
+
+def test_registered_stream_jobs_equal_their_batch_results(spark):
+    from bulkframe.plans.copy_files import load_copy_csv_files
+    from bulkframe.streaming.copy_files import copy_csv_stream_load
+    from bulkframe.streaming.feed import import_products_stream
+
+    folder = data_dir("odd")
+    assert spark_rows(copy_csv_stream_load(spark, folder)) == spark_rows(load_copy_csv_files(spark, folder))
+    want_appended, _ = brute_force_feed_load(spark, folder, "north-shop", "north_shop")
+    got = Counter(r["feed_seq"] for r in import_products_stream(spark, folder).collect())
+    assert set(got) == want_appended and max(got.values(), default=1) == 1
