@@ -32,7 +32,8 @@ def export_exact_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integers and decimals as exact plain text; the decimal keeps its scale."""
     return _store(spark, data_dir).select(
         "target_schema", "id",
-        *[X.exact_number_text(c).alias(f"{c}_text") for c in ("price", "priority", "maker_id", "stock")])
+        *[X.exact_number_text(c, P.STORE_SCHEMA[c].dataType).alias(f"{c}_text")
+          for c in ("price", "priority", "maker_id", "stock")])
 
 
 def export_floats(spark: SparkSession, data_dir: str) -> DataFrame:

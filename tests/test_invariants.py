@@ -82,3 +82,17 @@ def test_results_ignore_time_zone_and_partition_count(spark, job):
         spark.conf.set("spark.sql.session.timeZone", zone)
         spark.conf.set("spark.sql.shuffle.partitions", parts)
     assert got == want
+
+
+@pytest.mark.parametrize("job", [exports.export_exact_numbers, exports.export_products_copy_csv,
+                                 copy_files.copy_csv_round_trip], ids=lambda j: j.__name__)
+def test_exported_text_ignores_the_ansi_setting(spark, job):
+    folder = data_dir("sf0.01")
+    want = spark_rows(job(spark, folder))
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        got = spark_rows(job(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert got == want
