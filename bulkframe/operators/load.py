@@ -37,7 +37,7 @@ def first_violation(violations: DataFrame, batch_size: int):
 
 
 def bulk_insert(table: PartitionedTable, rows: DataFrame, violations: DataFrame, *, batch_size: int,
-                mode: str = "atomic", positioned: int | None = None) -> WriteResult:
+                mode: str = "atomic", positioned: int | None = None, groups: tuple[str, ...] = ()) -> WriteResult:
     """Append staged ``rows`` (with ``position`` and ``batch_no``) unless ``violations`` say no.
 
     ``atomic``: any violation writes nothing. ``per_batch``: batches before the one holding
@@ -49,6 +49,9 @@ def bulk_insert(table: PartitionedTable, rows: DataFrame, violations: DataFrame,
     violation at its position. Every position before the first violation then holds a row,
     so the rows and batches to write follow from the numbers alone and no counting pass runs;
     the write's own row count still checks them.
+
+    ``groups`` name the columns that positions restart in (one load per route, say); batches
+    are counted per group. ``positioned`` is only meaningful without groups.
     """
     if mode not in ("atomic", "per_batch"):
         raise ValueError("mode must be 'atomic' or 'per_batch'")
@@ -57,11 +60,11 @@ def bulk_insert(table: PartitionedTable, rows: DataFrame, violations: DataFrame,
         raise BulkError(f"load rejected at position {first_pos} (batch {first_batch})",
                         position=first_pos, batch=first_batch)
     keep = rows if not n_bad else rows.where(F.col("batch_no") < first_batch)
-    if positioned is not None:
+    if positioned is not None and not groups:
         n = positioned if not n_bad else min(positioned, (first_batch - 1) * batch_size)
         expected, batches = n, -(-n // batch_size)
     else:
-        stats = keep.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("batch_no").alias("b")).collect()[0]
+        stats = keep.agg(F.count(F.lit(1)).alias("n"), F.countDistinct(*groups, "batch_no").alias("b")).collect()[0]
         expected, batches = int(stats["n"]), int(stats["b"])
     result = write_counted(table, keep, expected, batches)
     if n_bad:

@@ -194,7 +194,7 @@ def import_products_all_routes(spark: SparkSession, data_dir: str, batch_size: i
                    F.col("batch_no").cast("int").alias(c) if c == "batch_no" else F.col(c)
                    for c in P.STORE_COLUMNS])
     try:
-        result = bulk_insert(table, stamped, violations, batch_size=batch_size, mode="atomic")
+        result = bulk_insert(table, stamped, violations, batch_size=batch_size, mode="atomic", groups=("route",))
     except BulkError:
         timer.record("error")
         return report("error")

@@ -72,6 +72,15 @@ def test_known_record_count_gives_the_counted_result(spark, ids, batch_size):
     assert results[:2] == results[2:]
 
 
+def test_batches_are_counted_per_group(spark):
+    rows = spark.createDataFrame(
+        [(g, i, f"v{i}", "tenant_a", "l1", (i - 1) // 2 + 1, i) for g in ("r1", "r2") for i in range(1, 4)],
+        "route string, id int, value string, target_schema string, load_id string, batch_no int, position long")
+    violations = checks.row_rule_violations(rows, ["position"], checks.check_rules({"id": F.col("id") > 0}))
+    t = table(spark)
+    assert bulk_insert(t, rows, violations, batch_size=2, groups=("route",)) == WriteResult(6, 4)
+
+
 def test_empty_input_writes_nothing(spark):
     rows, violations = staged(spark, [], 3)
     t = table(spark)
