@@ -63,9 +63,13 @@ def import_micro_batch(spark: SparkSession, data_dir: str, batch: DataFrame, rou
                            ["maker_id"], "left_anti").select("feed_seq").withColumn("_bf_fk", F.lit(True))
     prior = stored_rows(spark, data_dir, table).where(
         (F.col("target_schema") == F.lit(schema)) & (F.col("load_id") != F.lit(load_id)))
-    stored_keys = _keys(prior.withColumn("feed_seq", F.lit(None).cast("bigint"))).select("key").distinct()
     claims = _keys(rows)
-    blocked = (salted_join(claims, stored_keys, ["key"], "left_semi").select("feed_seq").distinct()
+    # Only the stored keys this batch claims matter: the store's keys are filtered against the
+    # batch's (broadcast once their size is checked), so the store is scanned but never shuffled.
+    batch_keys = P.small_dimension(claims.select("key").distinct())
+    taken = (_keys(prior.withColumn("feed_seq", F.lit(None).cast("bigint"))).select("key")
+             .join(batch_keys, "key", "left_semi").distinct())
+    blocked = (claims.join(taken, "key", "left_semi").select("feed_seq").distinct()
                .withColumn("_bf_stored", F.lit(True)))
     judged = rows.join(dangling, "feed_seq", "left").join(blocked, "feed_seq", "left")
     static_ok = (F.col("_bf_row_rule").isNull() & ~F.coalesce("_bf_fk", F.lit(False))
