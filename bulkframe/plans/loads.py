@@ -93,25 +93,21 @@ def entry_load_then_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return bulk_lookup(copied, keys, ["sku"], unique_target_key=True)
 
 
-def _route_row(spark: SparkSession, data_dir: str, route: str):
-    found = P.tenant_routes(spark, data_dir).where(F.col("route") == F.lit(route)).limit(1).collect()
-    return found[0] if found else None
-
-
 def import_feed(spark: SparkSession, data_dir: str, route: str, batch_size: int, load_id: str | None,
                 store_root: str | None, mode: str):
     """Load one route's feed into its schema; returns (target_schema, outcome, result, error)."""
     table = store_table(spark, store_root)
     load_id = load_id or new_load_id()
-    known = _route_row(spark, data_dir, route)
-    timer = CallTimer(spark, "insert", known["target_schema"] if known else None)
+    found = P.route_rows(spark, data_dir, route)
+    known = found[0]["target_schema"] if found else None
+    timer = CallTimer(spark, "insert", known)
     try:
-        schema = P.resolve_route(spark, data_dir, route)
+        schema = P.resolve_route(spark, data_dir, route, found)
     except BulkError as err:
         timer.record("error")
-        return (known["target_schema"] if known else None), "error", None, err
+        return known, "error", None, err
     stats: dict = {}
-    positioned = P.positioned_feed(spark, data_dir, route, stats=stats)
+    positioned = P.positioned_feed(spark, data_dir, route, stats=stats, route_checked=True)
     rows = P.map_rows(positioned, batch_size)
     existing = stored_rows(spark, data_dir, table).where(F.col("target_schema") == F.lit(schema))
     violations = P.feed_violations(spark, data_dir, positioned, rows, stored=existing, row_bound=stats["rows"])

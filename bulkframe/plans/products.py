@@ -109,9 +109,18 @@ def enabled_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_dimension(routes)
 
 
-def resolve_route(spark: SparkSession, data_dir: str, route: str) -> str:
-    """The target schema of an enabled route; unknown and disabled routes are errors."""
-    found = tenant_routes(spark, data_dir).where(F.col("route") == F.lit(route)).limit(2).collect()
+def route_rows(spark: SparkSession, data_dir: str, route: str) -> list:
+    """The tenant_routes rows of ``route`` (at most two are read, enough to see a repeat)."""
+    return tenant_routes(spark, data_dir).where(F.col("route") == F.lit(route)).limit(2).collect()
+
+
+def resolve_route(spark: SparkSession, data_dir: str, route: str, found: list | None = None) -> str:
+    """The target schema of an enabled route; unknown and disabled routes are errors.
+
+    ``found`` takes rows already read by :func:`route_rows`, so that no second job runs.
+    """
+    if found is None:
+        found = route_rows(spark, data_dir, route)
     if not found:
         raise BulkError("unknown route", rule="route")
     if len(found) > 1:
@@ -137,16 +146,18 @@ def mapped_columns(feed: DataFrame) -> dict[str, Column]:
 
 
 def positioned_feed(spark: SparkSession, data_dir: str, route: str | None = None,
-                    stats: dict | None = None) -> DataFrame:
+                    stats: dict | None = None, route_checked: bool = False) -> DataFrame:
     """Feed rows of enabled routes with their one-based position per route in feed_seq order.
 
     NULL records and redelivered copies take positions too. With ``route`` only that route
-    is numbered; it must be enabled. ``stats["rows"]`` receives the number of rows numbered.
+    is numbered; it must be enabled, which is checked here unless ``route_checked`` says the
+    caller already did. ``stats["rows"]`` receives the number of rows numbered.
     """
     feed = read_table(spark, data_dir, "product_feed")
     routes = enabled_routes(spark, data_dir)
     if route is not None:
-        resolve_route(spark, data_dir, route)
+        if not route_checked:
+            resolve_route(spark, data_dir, route)
         feed = feed.where(F.col("route") == F.lit(route))
     routed = feed.join(routes, "route", "inner").select("route", "target_schema", "feed_seq", "record")
     return with_positions(routed, ["feed_seq"], ["route"], stats=stats)
