@@ -20,13 +20,15 @@ from bulkframe.operators.skew import quoted, salted_join
 from bulkframe.spec import BulkError
 
 
-def key_report(keys: DataFrame, key_columns: Sequence[str], position: str | None):
-    """``(keys sent, first NULL key)`` from one pass over the keys.
+def key_report(keys: DataFrame, key_columns: Sequence[str], position: str | None, extra=None):
+    """``(keys sent, first NULL key, extra values)`` from one pass over the keys.
 
     The first NULL key is ``(position, column)``, the column being the first NULL part in key
     column order, or None when no key has a NULL part. Without ``position`` it is
-    ``(None, None)`` when any key has a NULL part.
+    ``(None, None)`` when any key has a NULL part. ``extra`` maps names to more aggregate
+    columns computed in the same pass; their values come back as a dict.
     """
+    extra = dict(extra or {})
     any_null = F.lit(False)
     for c in key_columns:
         any_null = any_null | quoted(c).isNull()
@@ -37,11 +39,13 @@ def key_report(keys: DataFrame, key_columns: Sequence[str], position: str | None
         for c in reversed(list(key_columns)):
             which = F.lit(c) if which is None else F.when(quoted(c).isNull(), F.lit(c)).otherwise(which)
         first = F.min(F.when(any_null, F.struct(F.col(position).alias("p"), which.alias("c"))))
-    row = keys.agg(F.count(F.lit(1)).alias("n"), first.alias("first")).collect()[0]
-    found = row["first"]
+    row = keys.agg(F.count(F.lit(1)).alias("_bf_n"), first.alias("_bf_first"),
+                   *[agg.alias(name) for name, agg in extra.items()]).collect()[0]
+    found = row["_bf_first"]
+    values = {name: row[name] for name in extra}
     if position is None:
-        return int(row["n"]), ((None, None) if found else None)
-    return int(row["n"]), (None if found is None else (found["p"], found["c"]))
+        return int(row["_bf_n"]), ((None, None) if found else None), values
+    return int(row["_bf_n"]), (None if found is None else (found["p"], found["c"])), values
 
 
 def require_keys(keys: DataFrame, key_columns: Sequence[str], position: str | None = None) -> int:
@@ -49,13 +53,18 @@ def require_keys(keys: DataFrame, key_columns: Sequence[str], position: str | No
 
     Returns the number of keys sent, repeats included.
     """
-    sent, hit = key_report(keys, key_columns, position)
+    sent, hit, _ = key_report(keys, key_columns, position)
+    raise_null_key(hit, position)
+    return sent
+
+
+def raise_null_key(hit, position: str | None) -> None:
+    """Raise for the first NULL key found by :func:`key_report`, if any."""
     if hit is not None and position is None:
         raise BulkError("lookup key has a NULL part", rule="null_key")
     if hit is not None:
         raise BulkError(f"lookup key at position {hit[0]} has NULL {hit[1]}", position=hit[0],
                         column=hit[1], rule="null_key")
-    return sent
 
 
 def cast_keys(keys: DataFrame, target: DataFrame, on: Sequence[str], uuid_columns: Sequence[str] = (),
@@ -87,16 +96,18 @@ def cast_keys(keys: DataFrame, target: DataFrame, on: Sequence[str], uuid_column
 
 
 def bulk_lookup(target: DataFrame, keys: DataFrame, on: Sequence[str], *, unique_target_key: bool = False,
-                position: str | None = None, stats: dict | None = None) -> DataFrame:
+                position: str | None = None, stats: dict | None = None, checked: bool = False) -> DataFrame:
     """Target rows whose ``on`` columns equal one key tuple, all target columns in table order.
 
     Keys are checked for NULL parts first. When the target key may repeat (a non-unique
     column), its hot values are salted so one key's rows do not land in one task.
     ``stats``, when given, receives ``keys_sent``, counted in the same pass as the check.
+    ``checked`` says the caller already ran that check (see :func:`key_report`).
     """
-    sent = require_keys(keys, on, position)
-    if stats is not None:
-        stats["keys_sent"] = sent
+    if not checked:
+        sent = require_keys(keys, on, position)
+        if stats is not None:
+            stats["keys_sent"] = sent
     distinct = keys.select(*[quoted(c) for c in on]).distinct()
     if unique_target_key:
         return target.join(distinct, list(on), "left_semi").select(*[quoted(c) for c in target.columns])

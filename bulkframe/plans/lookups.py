@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bulkframe.functions.values import is_uuid, name_of
-from bulkframe.operators.lookup import bulk_lookup, cast_keys
+from bulkframe.operators.lookup import bulk_lookup, cast_keys, key_report, raise_null_key
 from bulkframe.operators.mapping import struct_or_null
 from bulkframe.operators.positions import with_positions
 from bulkframe.operators.runlog import CallTimer
@@ -21,31 +21,36 @@ def _request(spark: SparkSession, data_dir: str, request_id: int | None):
     keys = read_table(spark, data_dir, "lookup_keys")
     if request_id is None:
         request_id = keys.agg(F.min("request_id")).collect()[0][0]
-    mine = keys.where(F.col("request_id") == F.lit(request_id))
-    routes = mine.select("route").distinct().limit(2).collect()
-    if len(routes) != 1:
-        raise BulkError("a lookup call must come from exactly one route", rule="route")
-    return request_id, mine, routes[0]["route"]
+    return request_id, keys.where(F.col("request_id") == F.lit(request_id))
 
 
 def _lookup_call(spark: SparkSession, data_dir: str, request_id: int | None, on: list[str],
                  unique_target_key: bool) -> DataFrame:
-    """One lookup call: validate the route, check the keys, join, record the call, return rows."""
-    request_id, keys, route = _request(spark, data_dir, request_id)
+    """One lookup call: validate the route, check the keys, join, record the call, return rows.
+
+    The call's route, its key count and its first NULL key come from one pass over its keys;
+    the route is validated before the store is read and the keys before the join.
+    """
+    request_id, keys = _request(spark, data_dir, request_id)
+    sent, null_key, seen = key_report(keys, on, "key_pos",
+                                      {"_bf_lo": F.min("route"), "_bf_hi": F.max("route")})
+    if seen["_bf_lo"] is None or seen["_bf_lo"] != seen["_bf_hi"]:
+        raise BulkError("a lookup call must come from exactly one route", rule="route")
+    route = seen["_bf_lo"]
     timer = CallTimer(spark, "lookup")
     try:
         schema = P.resolve_route(spark, data_dir, route)
         timer.target_schema = schema
+        raise_null_key(null_key, "key_pos")
         target = read_table(spark, data_dir, "product_store").where(F.col("target_schema") == F.lit(schema))
-        stats: dict = {}
         matched = Observation("lookup")
-        found = bulk_lookup(target, keys, on, unique_target_key=unique_target_key, position="key_pos", stats=stats)
+        found = bulk_lookup(target, keys, on, unique_target_key=unique_target_key, position="key_pos", checked=True)
         # The rows written are counted by the write itself, so the run log needs no extra pass.
         found = materialize(found.observe(matched, F.count(F.lit(1)).alias("rows")), "lookup")
     except BulkError:
         timer.record("error")
         raise
-    timer.record("success", rows=int(matched.get["rows"]), keys_sent=stats["keys_sent"])
+    timer.record("success", rows=int(matched.get["rows"]), keys_sent=sent)
     return found
 
 

@@ -113,3 +113,23 @@ def test_lookup_call_logs_matched_rows_and_keys_sent(spark):
     sent = con.execute(f"SELECT count(*) FROM lookup_keys WHERE request_id = {first}").fetchone()[0]
     logged = [r for r in read_run_log(spark, root).collect() if r["operation"] == "lookup"]
     assert [(r["outcome"], r["rows"], r["keys_sent"]) for r in logged] == [("success", found.count(), sent)]
+
+
+def test_lookup_call_names_its_first_null_key(spark):
+    from bulkframe.plans.lookups import lookup_products_by_sku
+    from tests.conftest import data_dir, duck
+
+    folder = data_dir("sf0.001")
+    con = duck(folder)
+    want = con.execute(
+        "SELECT request_id, min(key_pos) FROM lookup_keys WHERE sku IS NULL "
+        "GROUP BY request_id ORDER BY request_id LIMIT 1").fetchall()
+    assert want, "the small tables hold a call with a NULL key"
+    call, first = want[0]
+    with pytest.raises(BulkError) as err:
+        lookup_products_by_sku(spark, folder, request_id=call)
+    assert (err.value.position, err.value.column, err.value.rule) == (first, "sku", "null_key")
+    missing = con.execute("SELECT max(request_id) + 1 FROM lookup_keys").fetchall()[0][0]
+    with pytest.raises(BulkError) as err:
+        lookup_products_by_sku(spark, folder, request_id=missing)
+    assert err.value.rule == "route"
