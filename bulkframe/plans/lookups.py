@@ -149,9 +149,13 @@ def lookup_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lookup call: keys sent, distinct keys, outcome and rows matched."""
     keys = read_table(spark, data_dir, "lookup_keys")
-    per_call = keys.groupBy("request_id").agg(
-        F.min("route").alias("route"), F.count(F.lit(1)).alias("keys_sent"),
-        F.max(F.col("sku").isNull()).alias("has_null"))
+    # Counting per (call, route) first keeps the pass over every key a hash aggregation; the
+    # string minimum that names a call's route then runs over one row per call and route.
+    per_route = keys.groupBy("request_id", "route").agg(
+        F.count(F.lit(1)).alias("_bf_sent"), F.max(F.col("sku").isNull()).alias("_bf_null"))
+    per_call = per_route.groupBy("request_id").agg(
+        F.min("route").alias("route"), F.sum("_bf_sent").cast("bigint").alias("keys_sent"),
+        F.max("_bf_null").alias("has_null"))
     distinct = keys.where(F.col("sku").isNotNull()).select("request_id", "sku").distinct()
     n_distinct = distinct.groupBy("request_id").agg(F.count(F.lit(1)).alias("distinct_keys"))
     routes = P.enabled_routes(spark, data_dir)
