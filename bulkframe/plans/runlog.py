@@ -24,9 +24,13 @@ def reconcile_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the client says it sent against rows stored, per load and batch.
 
     Both sides are aggregated first, so the full outer join sees one row per batch and side.
+    The store is counted per (load, batch, schema) first, which keeps the pass over every
+    stored row a hash aggregation; the schema is then picked over one row per group.
     """
-    stored = read_table(spark, data_dir, "product_store").groupBy("load_id", "batch_no").agg(
-        F.count(F.lit(1)).alias("rows_stored"), F.min("target_schema").alias("stored_schema"))
+    per_schema = read_table(spark, data_dir, "product_store").groupBy("load_id", "batch_no", "target_schema").agg(
+        F.count(F.lit(1)).alias("_bf_rows"))
+    stored = per_schema.groupBy("load_id", "batch_no").agg(
+        F.sum("_bf_rows").cast("bigint").alias("rows_stored"), F.min("target_schema").alias("stored_schema"))
     logged = read_table(spark, data_dir, "load_manifest").dropDuplicates(["load_id", "batch_no"]).select(
         "load_id", "batch_no", F.col("target_schema").alias("logged_schema"), "rows_sent")
     both = stored.join(logged, ["load_id", "batch_no"], "full_outer")
