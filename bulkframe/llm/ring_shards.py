@@ -20,7 +20,7 @@ from bulkframe.session import materialize
 
 SHARDS = 16
 VIRTUAL_NODES = 128
-SLACK = 0.002
+SLACK = 0.0005
 CELLS = 1 << 16
 PARTS = 64
 
