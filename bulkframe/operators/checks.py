@@ -2,7 +2,7 @@
 
 Each scan returns rows ``(*context, column, rule, sqlstate)``. Row-level rules (NULL record,
 type, NOT NULL, CHECK) are evaluated together in one pass; uniqueness and references need a
-join and are salted against hot keys.
+join, which adaptive execution splits at hot keys.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bulkframe.operators.skew import salted_join
+from bulkframe.operators.skew import keyed_join
 
 NOT_NULL = "23502"
 CHECK = "23514"
@@ -56,8 +56,7 @@ def type_rules(valid: Mapping[str, tuple[Column, Column]]) -> list:
 
 
 def repeat_violations(rows: DataFrame, context: Sequence[str], group: Sequence[str], key: Column,
-                      column: str, order: str, existing: DataFrame | None = None,
-                      row_bound: int | None = None) -> DataFrame:
+                      column: str, order: str, existing: DataFrame | None = None) -> DataFrame:
     """UNIQUE: rows whose key equals an earlier row's in the group, or an existing key.
 
     Within the input each later occurrence is reported and the first is not; a key already
@@ -69,19 +68,22 @@ def repeat_violations(rows: DataFrame, context: Sequence[str], group: Sequence[s
         F.col("_bf_key").isNotNull())
     claims = keyed.select(*group, "_bf_key", F.col(order).alias("_bf_first"))
     if existing is not None:
+        # Of the stored keys, only those the input holds matter.
+        asked = claims.select(*group, "_bf_key").distinct()
+        existing = keyed_join(existing, asked, [*group, "_bf_key"], "left_semi")
         claims = claims.unionByName(existing.select(*group, "_bf_key", F.lit(0).cast("bigint").alias("_bf_first")))
     firsts = claims.groupBy(*group, "_bf_key").agg(F.min("_bf_first").alias("_bf_first"))
-    hits = salted_join(keyed, firsts, [*group, "_bf_key"], "inner", salt_cols=list(context), row_bound=row_bound)
+    hits = keyed_join(keyed, firsts, [*group, "_bf_key"], "inner")
     return hits.where(F.col(order) > F.col("_bf_first")).select(
         *context, F.lit(column).alias("column"), F.lit("unique").alias("rule"), F.lit(UNIQUE).alias("sqlstate"))
 
 
 def reference_violations(rows: DataFrame, context: Sequence[str], column: str, parent: DataFrame,
-                         parent_column: str, row_bound: int | None = None) -> DataFrame:
+                         parent_column: str) -> DataFrame:
     """FOREIGN KEY: non-NULL references absent from the parent; NULL references pass."""
     refs = rows.select(*context, F.col(column).alias("_bf_ref")).where(F.col("_bf_ref").isNotNull())
     parents = parent.select(F.col(parent_column).alias("_bf_ref")).where(F.col("_bf_ref").isNotNull()).distinct()
-    missing = salted_join(refs, parents, ["_bf_ref"], "left_anti", salt_cols=list(context), row_bound=row_bound)
+    missing = keyed_join(refs, parents, ["_bf_ref"], "left_anti")
     return missing.select(*context, F.lit(column).alias("column"), F.lit("foreign_key").alias("rule"),
                           F.lit(FOREIGN_KEY).alias("sqlstate"))
 

@@ -6,7 +6,8 @@ repeats a key written by an earlier accepted one is rejected, while one that rep
 a rejected item may still go in. Rather than walking the items one at a time, each round
 finds, for every key, the earliest item still in play (one aggregation, no pairs), accepts
 the items that come first on all their keys and rejects those beaten by an accepted item.
-The earliest undecided item is always decided, and in practice one or two rounds settle all.
+The earliest undecided item is always decided, so rounds go on until none is left; in practice
+one or two settle all.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 
 from bulkframe.session import materialize
 
-MAX_ROUNDS = 10_000
-
 
 def resolve_first_claims(claims: DataFrame, item: str, order: str, key: str) -> DataFrame:
     """``(item, accepted)`` for every item of ``claims`` (columns ``item, order, key``).
@@ -27,7 +26,7 @@ def resolve_first_claims(claims: DataFrame, item: str, order: str, key: str) ->
     """
     claims = materialize(claims.select(item, order, key).where(F.col(key).isNotNull()).distinct(), "claims")
     state = claims.select(item, order).distinct().withColumn("_bf_state", F.lit(None).cast("boolean"))
-    for _ in range(MAX_ROUNDS):
+    while True:
         live = claims.join(state.where(F.col("_bf_state").isNull() | F.col("_bf_state")).select(item, "_bf_state"),
                            item, "inner")
         first = live.groupBy(key).agg(F.min(F.struct(order, item, F.col("_bf_state").alias("s"))).alias("_bf_first"))
@@ -47,5 +46,4 @@ def resolve_first_claims(claims: DataFrame, item: str, order: str, key: str) ->
         undecided = new_state.where(F.col("_bf_state").isNull()).count()
         state = new_state
         if undecided == 0:
-            break
-    return state.select(item, F.col("_bf_state").alias("accepted"))
+            return state.select(item, F.col("_bf_state").alias("accepted"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bulkframe.functions.values import is_uuid
-from bulkframe.operators.skew import quoted, salted_join
+from bulkframe.operators.skew import quoted, keyed_join
 from bulkframe.spec import BulkError
 
 
@@ -100,7 +100,7 @@ def bulk_lookup(target: DataFrame, keys: DataFrame, on: Sequence[str], *, unique
     """Target rows whose ``on`` columns equal one key tuple, all target columns in table order.
 
     Keys are checked for NULL parts first. When the target key may repeat (a non-unique
-    column), its hot values are salted so one key's rows do not land in one task.
+    column), adaptive execution splits its hot values over several tasks.
     ``stats``, when given, receives ``keys_sent``, counted in the same pass as the check.
     ``checked`` says the caller already ran that check (see :func:`key_report`).
     """
@@ -111,4 +111,4 @@ def bulk_lookup(target: DataFrame, keys: DataFrame, on: Sequence[str], *, unique
     distinct = keys.select(*[quoted(c) for c in on]).distinct()
     if unique_target_key:
         return target.join(distinct, list(on), "left_semi").select(*[quoted(c) for c in target.columns])
-    return salted_join(target, distinct, list(on), "left_semi")
+    return keyed_join(target, distinct, list(on), "left_semi")

@@ -1,91 +1,24 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Equi-joins by column name that keep the left table's column order.
 
-A hash or sort-merge join sends every row of a key to one task, so a key holding a third of
-the input becomes a straggler. Here a sample of the left side finds the hot keys; their left
-rows are spread over several salt buckets by a hash of the row, and their right rows are
-copied into every bucket. All other keys join on the plain shuffle. The hot-key list is
-bounded by construction, so broadcasting it is safe, and salting never changes the result.
+One key may hold a large share of the rows. Such joins stay plain sort-merge joins, which
+adaptive execution splits where a partition is much larger than the others, whatever the number
+of hot keys; nothing is sampled beforehand and no key is left out.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-HOT_ROWS_CONF = "spark.bulkframe.hotKeyRows"
-DEFAULT_HOT_ROWS = 200_000
-MAX_HOT_KEYS = 10_000
-MAX_BUCKETS = 100_000
 
 
-def quoted(name: str):
+def quoted(name: str) -> Column:
     """A column reference that takes ``name`` literally, even with dots, spaces or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """Rows per key above which a key is split over several tasks."""
-    return int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
-
-
-def find_hot_keys(df: DataFrame, on: list[str], threshold: int | None = None) -> list[tuple]:
-    """Keys with an estimated ``threshold`` rows or more, with a salt bucket count each.
-
-    At most ``MAX_HOT_KEYS`` keys are returned: each has at least ``threshold`` rows, so the
-    list is small by construction. Keys with a NULL part never match and are skipped.
-    """
-    threshold = threshold or hot_key_rows(df.sparkSession)
-    fraction = min(1.0, 1000.0 / threshold)
-    sample = df.select(*[quoted(c) for c in on])
-    not_null = F.lit(True)
-    for c in on:
-        not_null = not_null & quoted(c).isNotNull()
-    sample = sample.where(not_null)
-    if fraction < 1.0:
-        sample = sample.sample(fraction=fraction, seed=17)
-    est = (F.count(F.lit(1)) / F.lit(fraction)).alias("_bf_est")
-    rows = (sample.groupBy(*[quoted(c) for c in on]).agg(est).where(F.col("_bf_est") >= threshold)
-            .orderBy(F.desc("_bf_est"), *[quoted(c) for c in on]).limit(MAX_HOT_KEYS).collect())
-    return [tuple(r[c] for c in on) + (min(MAX_BUCKETS, max(2, math.ceil(r["_bf_est"] / threshold))),)
-            for r in rows]
-
-
-def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
-                salt_cols: list[str] | None = None, threshold: int | None = None,
-                row_bound: int | None = None) -> DataFrame:
-    """``left.join(right, on, how)`` with the hot keys of ``left`` spread over salt buckets.
-
-    ``how`` is one of inner, left, left_semi, left_anti. ``salt_cols`` pick the left columns
-    hashed into a bucket (default: all of them); they must be deterministic. Output keeps the
-    left columns in order, then the right's non-key columns. ``row_bound`` is a known upper
-    bound on the rows of ``left``; below the hot-key threshold no key can be hot, so the
-    sampling pass is skipped.
-    """
-    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+def keyed_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """``left.join(right, on, how)`` with the left columns in order, then the right's other columns."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    spark = left.sparkSession
-    right_cols = [c for c in right.columns if c not in on]
-    out_cols = list(left.columns) + ([] if how in ("left_semi", "left_anti") else right_cols)
-    threshold = threshold or hot_key_rows(spark)
-    hot = [] if row_bound is not None and row_bound < threshold else find_hot_keys(left, on, threshold)
-    if not hot:
-        return left.join(right, on, how).select(*[quoted(c) for c in out_cols])
-    key_fields = [left.schema[c] for c in on]
-    hot_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields]
-                              + [T.StructField("_bf_buckets", T.IntegerType(), False)])
-    hot_df = F.broadcast(spark.createDataFrame(hot, hot_schema))
-    salt_source = salt_cols or list(left.columns)
-    buckets = F.col("_bf_buckets")
-    salted_left = (left.join(hot_df, on, "left")
-                   .withColumn("_bf_salt", F.when(buckets.isNull(), F.lit(0))
-                               .otherwise(F.pmod(F.xxhash64(*[quoted(c) for c in salt_source]), buckets).cast("int")))
-                   .drop("_bf_buckets"))
-    salted_right = (right.join(hot_df, on, "left")
-                    .withColumn("_bf_salt", F.explode(
-                        F.when(buckets.isNull(), F.array(F.lit(0)))
-                        .otherwise(F.sequence(F.lit(0), buckets - 1))))
-                    .drop("_bf_buckets"))
-    return salted_left.join(salted_right, [*on, "_bf_salt"], how).select(*[quoted(c) for c in out_cols])
+    right_cols = [] if how in ("left_semi", "left_anti") else [c for c in right.columns if c not in on]
+    return left.join(right, on, how).select(*[quoted(c) for c in [*left.columns, *right_cols]])

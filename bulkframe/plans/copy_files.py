@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +13,15 @@ from bulkframe.functions.copy_text import copy_line
 from bulkframe.functions.values import enum_valid
 from bulkframe.operators.claims import resolve_first_claims
 from bulkframe.operators.runlog import RUN_LOG_SCHEMA, default_log_root
-from bulkframe.operators.skew import salted_join
+from bulkframe.operators.skew import keyed_join
 from bulkframe.plans import products as P
 from bulkframe.plans.loads import store_table, stored_rows
-from bulkframe.session import materialize
+from bulkframe.session import materialize, work_dir
 from bulkframe.sources import copy_csv as C
 from bulkframe.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # The fields of one product record in a COPY file, in order, with their stored types.
 PRODUCT_FIELDS = [C.CopyField(f, P.STORE_SCHEMA[f].dataType, uuid=(f == "id")) for f in P.COPY_FIELDS]
 LOADED_COLUMNS = ["file_name", "record_no", "target_schema", *P.COPY_FIELDS]
@@ -36,9 +40,19 @@ def parsed_copy_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_product_files(read_table(spark, data_dir, "copy_files"))
 
 
-def load_copy_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed product rows of every COPY file that parses whole; bad files give no rows."""
-    return C.loaded_rows(parsed_copy_files(spark, data_dir), PRODUCT_FIELDS).select(*LOADED_COLUMNS)
+def load_copy_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load every COPY file that parses whole and return the loaded rows.
+
+    Rows are appended under ``output/rows``, one folder for each target schema. Files with a bad
+    record give no rows and are appended to ``output/quarantine`` with the record and the reason.
+    ``output`` is a fresh folder by default, and may already hold earlier loads.
+    """
+    output = output or work_dir(spark, "copy-load")
+    parsed = materialize(parsed_copy_files(spark, data_dir), "copy-parsed")
+    rows = C.loaded_rows(parsed, PRODUCT_FIELDS).select(*LOADED_COLUMNS)
+    rows.write.mode("append").partitionBy("target_schema").parquet(f"{output}/rows")
+    C.quarantined_files(parsed).write.mode("append").parquet(f"{output}/quarantine")
+    return spark.read.schema(rows.schema).parquet(f"{output}/rows").select(*LOADED_COLUMNS)
 
 
 def copy_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +118,10 @@ def import_copy_files(spark: SparkSession, data_dir: str, store_root: str | None
     in_file = claims.groupBy("file_name", "key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     stored = stored_rows(spark, data_dir, table)
     stored_claims = _file_keys(stored.withColumn("file_name", F.lit(None).cast("string"))).select("key").distinct()
-    against_store = salted_join(claims, stored_claims, ["key"], "left_semi").select("file_name")
+    against_store = keyed_join(claims, stored_claims, ["key"], "left_semi").select("file_name")
     repeated = in_file.select("file_name").unionByName(against_store).distinct().withColumn("_bf_u", F.lit(True))
     makers = read_table(spark, data_dir, "makers").select("maker_id").distinct()
-    dangling = salted_join(rows.where(F.col("maker_id").isNotNull()).select("file_name", "maker_id"), makers,
+    dangling = keyed_join(rows.where(F.col("maker_id").isNotNull()).select("file_name", "maker_id"), makers,
                            ["maker_id"], "left_anti").select("file_name").distinct().withColumn("_bf_fk", F.lit(True))
 
     status = (files.join(row_flags, "file_name", "left").join(repeated, "file_name", "left")
@@ -146,11 +160,14 @@ def import_copy_files(spark: SparkSession, data_dir: str, store_root: str | None
     table.append(to_write)
     now = dt.datetime.now(dt.timezone.utc)
     calls = result.select(
-        F.xxhash64("file_name").alias("call_id"), F.lit("insert").alias("operation"), "outcome", "target_schema",
+        F.xxhash64("file_name", F.lit(uuid.uuid4().hex)).alias("call_id"), F.lit("insert").alias("operation"), "outcome", "target_schema",
         F.when(F.col("outcome") == "success", F.col("affected_rows")).alias("rows"),
         F.when((F.col("outcome") == "success") & (F.col("affected_rows") > 0), F.lit(1)).otherwise(F.lit(0))
         .cast("bigint").alias("batches"),
         F.lit(None).cast("bigint").alias("keys_sent"), F.lit(None).cast("double").alias("duration_ms"),
         F.lit(now).alias("started_at"))
-    calls.select(*RUN_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(default_log_root(spark))
+    try:
+        calls.select(*RUN_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(default_log_root(spark))
+    except Exception:  # a metrics failure never fails the load
+        log.warning("could not append to the run log", exc_info=True)
     return result

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +33,9 @@ def map_feed_to_rows(spark: SparkSession, data_dir: str, route: str = "north-sho
 
 def feed_violation_report(spark: SparkSession, data_dir: str, rules=P.ALL_RULES) -> DataFrame:
     """Every violation each enabled route's load would hit, by position, column and rule."""
-    stats: dict = {}
-    positioned = P.positioned_feed(spark, data_dir, stats=stats)
+    positioned = P.positioned_feed(spark, data_dir, for_checks=True)
     rows = P.map_rows(positioned, 1000)
-    return P.feed_violations(spark, data_dir, positioned, rows, rules=rules, row_bound=stats["rows"])
+    return P.feed_violations(spark, data_dir, positioned, rows, rules=rules)
 
 
 def check_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,12 +184,14 @@ def project_insertable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_omitted_columns(spark: SparkSession, data_dir: str, route: str = "pine-outlet",
-                         namespace: str = "bulkframe-fill") -> DataFrame:
+                         namespace: str | None = None) -> DataFrame:
     """Generated identifiers for records without an id; assigned ids are kept lower-cased.
 
-    Generated ids are version-4 UUIDs derived from the route and feed_seq, so a retried task
-    gives the same value; other columns are never filled in.
+    Generated ids are version-4 UUIDs that hold a random part drawn once for each call, so they
+    differ from all stored ids and those of other calls, and a retried task gives the same value.
+    A ``namespace`` takes the random part's place. Other columns are never filled in.
     """
+    namespace = namespace or uuid.uuid4().hex
     P.resolve_route(spark, data_dir, route)
     feed = read_table(spark, data_dir, "product_feed").where(
         (F.col("route") == F.lit(route)) & F.col("record").isNotNull())

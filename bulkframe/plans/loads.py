@@ -110,8 +110,8 @@ def import_feed(spark: SparkSession, data_dir: str, route: str, batch_size: int,
     positioned = P.positioned_feed(spark, data_dir, route, stats=stats, route_checked=True)
     rows = P.map_rows(positioned, batch_size)
     existing = stored_rows(spark, data_dir, table).where(F.col("target_schema") == F.lit(schema))
-    violations = P.feed_violations(spark, data_dir, positioned, rows, stored=existing, row_bound=stats["rows"])
-    fresh_id = generated_uuid(F.lit(load_id), F.col("route"), F.col("position"))
+    violations = P.feed_violations(spark, data_dir, positioned, rows, stored=existing)
+    fresh_id = generated_uuid(F.lit(uuid.uuid4().hex), F.col("route"), F.col("position"))  # random, but fixed for this load
     stamped = rows.select(
         *[F.coalesce(F.col("id"), fresh_id).alias("id") if c == "id" else
           F.lit(load_id).alias(c) if c == "load_id" else
@@ -182,8 +182,8 @@ def import_products_all_routes(spark: SparkSession, data_dir: str, batch_size: i
     positioned = P.positioned_feed(spark, data_dir, stats=stats)
     rows = P.map_rows(positioned, batch_size)
     existing = stored_rows(spark, data_dir, table)
-    violations = P.feed_violations(spark, data_dir, positioned, rows, stored=existing, row_bound=stats["rows"])
-    fresh_id = generated_uuid(F.lit(load_id), F.col("route"), F.col("position"))
+    violations = P.feed_violations(spark, data_dir, positioned, rows, stored=existing)
+    fresh_id = generated_uuid(F.lit(uuid.uuid4().hex), F.col("route"), F.col("position"))  # random, but fixed for this load
     stamped = rows.select(
         "route", *[F.coalesce(F.col("id"), fresh_id).alias("id") if c == "id" else
                    F.lit(load_id).alias(c) if c == "load_id" else

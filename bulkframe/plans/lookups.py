@@ -10,7 +10,7 @@ from bulkframe.operators.lookup import bulk_lookup, cast_keys, key_report, raise
 from bulkframe.operators.mapping import struct_or_null
 from bulkframe.operators.positions import with_positions
 from bulkframe.operators.runlog import CallTimer
-from bulkframe.operators.skew import salted_join
+from bulkframe.operators.skew import keyed_join
 from bulkframe.plans import products as P
 from bulkframe.session import materialize
 from bulkframe.sources.tables import read_table
@@ -122,7 +122,7 @@ def valid_request_keys(keys: DataFrame, routes: DataFrame) -> DataFrame:
     """
     with_null = keys.where(F.col("sku").isNull()).select("request_id").distinct()
     routed = keys.join(routes, "route", "inner")
-    valid = salted_join(routed, with_null, ["request_id"], "left_anti")
+    valid = keyed_join(routed, with_null, ["request_id"], "left_anti")
     return valid.select("request_id", "target_schema", "sku").distinct()
 
 
@@ -130,9 +130,9 @@ def answer_requests(keys: DataFrame, routes: DataFrame, store: DataFrame) -> Dat
     """For every valid call in ``keys``, its schema's stored rows whose sku it asked for.
 
     Repeated keys never repeat rows; calls stay apart even when they ask for the same rows;
-    hot keys (one sku asked for by many calls) are salted across tasks.
+    hot keys (one sku asked for by many calls) are split over tasks by adaptive execution.
     """
-    joined = salted_join(valid_request_keys(keys, routes), store, ["target_schema", "sku"], "inner")
+    joined = keyed_join(valid_request_keys(keys, routes), store, ["target_schema", "sku"], "inner")
     return joined.select("request_id", *P.STORE_COLUMNS)
 
 
@@ -162,7 +162,7 @@ def lookup_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "product_store").groupBy("target_schema", "sku").agg(
         F.count(F.lit(1)).alias("_bf_rows"))
     req = _valid_request_keys(spark, data_dir)
-    matched = salted_join(req, stored, ["target_schema", "sku"], "inner").groupBy("request_id").agg(
+    matched = keyed_join(req, stored, ["target_schema", "sku"], "inner").groupBy("request_id").agg(
         F.sum("_bf_rows").alias("matched"))
     out = (per_call.join(n_distinct, "request_id", "left").join(routes, "route", "left")
            .join(matched, "request_id", "left"))

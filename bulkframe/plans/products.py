@@ -6,6 +6,8 @@ reference, a tag collection). The store holds flat typed rows, one tenant schema
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -145,13 +147,18 @@ def mapped_columns(feed: DataFrame) -> dict[str, Column]:
     return flat_values("record", feed_leaves(feed), feed_converters())
 
 
+# Fields of a feed record that no rule looks at.
+UNCHECKED_FIELDS = ("description", "shipping", "tags", "weight_kg", "thumbnail", "available_from", "updated_at")
+
+
 def positioned_feed(spark: SparkSession, data_dir: str, route: str | None = None,
-                    stats: dict | None = None, route_checked: bool = False) -> DataFrame:
+                    stats: dict | None = None, route_checked: bool = False, for_checks: bool = False) -> DataFrame:
     """Feed rows of enabled routes with their one-based position per route in feed_seq order.
 
     NULL records and redelivered copies take positions too. With ``route`` only that route
     is numbered; it must be enabled, which is checked here unless ``route_checked`` says the
-    caller already did. ``stats["rows"]`` receives the number of rows numbered.
+    caller already did. ``stats["rows"]`` receives the number of rows numbered. ``for_checks``
+    empties the fields of the record that no rule reads, so that they are neither read nor sorted.
     """
     feed = read_table(spark, data_dir, "product_feed")
     routes = enabled_routes(spark, data_dir)
@@ -159,6 +166,10 @@ def positioned_feed(spark: SparkSession, data_dir: str, route: str | None = None
         if not route_checked:
             resolve_route(spark, data_dir, route)
         feed = feed.where(F.col("route") == F.lit(route))
+    if for_checks:
+        fields = feed.schema["record"].dataType
+        feed = feed.withColumn("record", reduce(
+            lambda record, name: record.withField(name, F.lit(None).cast(fields[name].dataType)), UNCHECKED_FIELDS, F.col("record")))
     routed = feed.join(routes, "route", "inner").select("route", "target_schema", "feed_seq", "record")
     return with_positions(routed, ["feed_seq"], ["route"], stats=stats)
 
@@ -180,13 +191,12 @@ ROW_RULES = ("null_record", "type", "not_null", "check")
 
 
 def feed_violations(spark: SparkSession, data_dir: str, positioned: DataFrame, rows: DataFrame,
-                    stored: DataFrame | None = None, rules=ALL_RULES, row_bound: int | None = None) -> DataFrame:
+                    stored: DataFrame | None = None, rules=ALL_RULES) -> DataFrame:
     """Every rule a load of each route would break, by route, position, column and rule.
 
     ``positioned`` holds all feed rows with positions (NULL records included), ``rows`` the
     mapped rows of the same feed, ``stored`` the rows already in the store. Only the named
-    ``rules`` are evaluated. ``row_bound``, when known, caps the rows of ``positioned``; it
-    lets the key joins skip looking for hot keys that cannot exist.
+    ``rules`` are evaluated.
     """
     rules = set(rules)
     parts = []
@@ -215,14 +225,13 @@ def feed_violations(spark: SparkSession, data_dir: str, positioned: DataFrame, r
             stored = read_table(spark, data_dir, "product_store")
         stored_keys = stored.join(enabled_routes(spark, data_dir), "target_schema", "inner")
         for column, key in (("sku", F.col("sku")), ("id", F.lower(F.col("id")))):
-            existing = stored_keys.select("route", key.alias("_bf_key")).where(F.col("_bf_key").isNotNull()).distinct()
+            existing = stored_keys.select("route", key.alias("_bf_key")).where(F.col("_bf_key").isNotNull())
             parts.append(checks.repeat_violations(rows, VIOLATION_CONTEXT, ["route"], key, column, "position",
-                                                  existing=existing, row_bound=row_bound))
+                                                  existing=existing))
 
     if "foreign_key" in rules:
         makers = read_table(spark, data_dir, "makers")
-        parts.append(checks.reference_violations(rows, VIOLATION_CONTEXT, "maker_id", makers, "maker_id",
-                                                 row_bound=row_bound))
+        parts.append(checks.reference_violations(rows, VIOLATION_CONTEXT, "maker_id", makers, "maker_id"))
 
     out = parts[0].select(*VIOLATION_COLUMNS)
     for part in parts[1:]:

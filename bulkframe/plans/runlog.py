@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkframe.operators import runlog
-from bulkframe.operators.skew import salted_join
+from bulkframe.operators.skew import keyed_join
 from bulkframe.sources.tables import read_table
 
 
@@ -60,7 +60,7 @@ def store_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken NOT NULL, CHECK, UNIQUE and foreign-key rules among the stored products.
 
     Counts by ``(target_schema, id, sku, rule)``. Repeated keys are found by one aggregation
-    per key and joined back salted, so a hot key does not stall one task.
+    per key and joined back, which adaptive execution splits at a hot key.
     """
     store = read_table(spark, data_dir, "product_store")
     key = ["target_schema", "id", "sku"]
@@ -75,11 +75,11 @@ def store_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         keyed = store.select(*key, value.alias("_bf_k")).where(F.col("_bf_k").isNotNull())
         repeated = keyed.groupBy("target_schema", "_bf_k").agg(F.count(F.lit(1)).alias("_bf_n")).where(
             F.col("_bf_n") > 1).select("target_schema", "_bf_k")
-        members = salted_join(keyed, repeated, ["target_schema", "_bf_k"], "left_semi")
+        members = keyed_join(keyed, repeated, ["target_schema", "_bf_k"], "left_semi")
         parts.append(members.select(*key, F.lit(rule).alias("rule")))
     makers = read_table(spark, data_dir, "makers").select("maker_id").distinct()
     refs = store.where(F.col("maker_id").isNotNull()).select(*key, "maker_id")
-    parts.append(salted_join(refs, makers, ["maker_id"], "left_anti").select(*key, F.lit("foreign_key").alias("rule")))
+    parts.append(keyed_join(refs, makers, ["maker_id"], "left_anti").select(*key, F.lit("foreign_key").alias("rule")))
     allv = parts[0]
     for p in parts[1:]:
         allv = allv.unionByName(p)

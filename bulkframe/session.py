@@ -7,6 +7,7 @@ executor. A local session without that setting gets a private folder of its own.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -44,7 +45,7 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="bulkframe-"))
     return sc.getCheckpointDir().rstrip("/")
@@ -59,8 +60,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared root and read it back.
 
     This cuts the lineage, so later scans reuse the written rows instead of recomputing
-    them, and the rows checked by a job are exactly the rows it later writes.
+    them, and the rows checked by a job are exactly the rows it later writes. The table is
+    removed when the application ends.
     """
-    path = work_dir(df.sparkSession, label)
+    spark = df.sparkSession
+    path = work_dir(spark, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)
+    return spark.read.schema(df.schema).parquet(path)

@@ -43,21 +43,7 @@ class TableName:
 
 @dataclass(frozen=True)
 class WriteResult:
-    """Rows and batches written by one bulk insert: both zero or both positive."""
+    """What one bulk insert wrote: its rows, and how many load batches they came in."""
 
     affected_rows: int
     batches: int
-
-    def __post_init__(self):
-        if self.affected_rows < 0 or self.batches < 0:
-            raise ValueError("counts must not be negative")
-        if (self.affected_rows == 0) != (self.batches == 0):
-            raise ValueError("rows and batches must be both zero or both positive")
-        if self.batches > self.affected_rows:
-            raise ValueError("there cannot be more batches than rows")
-
-    @staticmethod
-    def of(rows: int, batch_size: int) -> "WriteResult":
-        if batch_size <= 0:
-            raise ValueError("batch size must be positive")
-        return WriteResult(rows, -(-rows // batch_size))

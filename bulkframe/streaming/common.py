@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bulkframe.session import work_dir
-from bulkframe.sources.tables import path_exists, table_path
+from bulkframe.sources.tables import is_folder, path_exists, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet files of table ``name`` in ``data_dir`` read as a file stream."""
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    """Table ``name`` of ``data_dir`` read as a file stream, whether a folder of part files or one file."""
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return folder_stream(spark, path, schema, max_files_per_trigger)
+    # A file stream reads folders, so a single file is picked out of its folder by name.
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -3,12 +3,14 @@
 Redelivered messages are dropped by a streaming de-duplication on feed_seq. Each micro-batch
 checks its records against the row rules and the maker reference, drops any whose sku or id
 is already stored, lets the earliest feed_seq win among the rest, appends the winners to the
-store under a load id derived from the batch id (a replay replaces that partition), and sends
+store under a load id made of the stream and the batch (a replay replaces that partition), and sends
 every other record to a quarantine with the first rule it broke.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bulkframe.functions.values import enum_valid, generated_uuid, is_uuid
 from bulkframe.operators.claims import resolve_first_claims
-from bulkframe.operators.skew import salted_join
+from bulkframe.operators.skew import keyed_join
 from bulkframe.plans import products as P
 from bulkframe.plans.loads import store_table, stored_rows
 from bulkframe.session import materialize
@@ -40,9 +42,13 @@ def _keys(rows: DataFrame) -> DataFrame:
 
 
 def import_micro_batch(spark: SparkSession, data_dir: str, batch: DataFrame, route: str, schema: str,
-                       table: PartitionedTable, output: str, quarantine: str, batch_id: int) -> None:
-    """Load one micro-batch of distinct feed messages for ``route``."""
-    load_id = f"stream-{batch_id}"
+                       table: PartitionedTable, output: str, quarantine: str, stream_id: str, batch_id: int) -> None:
+    """Load one micro-batch of distinct feed messages for ``route``.
+
+    ``stream_id`` tells streams that share a store apart: a replayed batch replaces its own rows
+    and no other stream's.
+    """
+    load_id = f"stream-{stream_id}-{batch_id}"
     mine = materialize(batch.where(F.col("route") == F.lit(route)).select("feed_seq", "record"), "feed-batch")
     rec = F.col("record")
     mapped = P.mapped_columns(mine)
@@ -59,7 +65,7 @@ def import_micro_batch(spark: SparkSession, data_dir: str, batch: DataFrame, rou
     rows = mine.select("feed_seq", *[v.alias(k) for k, v in mapped.items()], row_rule.alias("_bf_row_rule"))
 
     makers = read_table(spark, data_dir, "makers").select("maker_id").distinct()
-    dangling = salted_join(rows.where(F.col("maker_id").isNotNull()).select("feed_seq", "maker_id"), makers,
+    dangling = keyed_join(rows.where(F.col("maker_id").isNotNull()).select("feed_seq", "maker_id"), makers,
                            ["maker_id"], "left_anti").select("feed_seq").withColumn("_bf_fk", F.lit(True))
     prior = stored_rows(spark, data_dir, table).where(
         (F.col("target_schema") == F.lit(schema)) & (F.col("load_id") != F.lit(load_id)))
@@ -90,7 +96,7 @@ def import_micro_batch(spark: SparkSession, data_dir: str, batch: DataFrame, rou
             .when(F.coalesce("_bf_fk", F.lit(False)), F.lit("foreign_key")))
     decided = materialize(judged.withColumn("_bf_rule", rule), "feed-batch-decided")
 
-    fresh = generated_uuid(F.lit("bulkframe-stream"), F.lit(route), F.col("feed_seq"))
+    fresh = generated_uuid(F.lit(stream_id), F.lit(route), F.col("feed_seq"))
     appended = decided.where(F.col("_bf_rule").isNull()).select(
         "feed_seq", *[F.coalesce(F.col("id"), fresh).alias("id") if c == "id" else
                       F.lit(schema).alias(c) if c == "target_schema" else F.col(c)
@@ -110,8 +116,11 @@ def start_feed_import(spark: SparkSession, data_dir: str, feed: DataFrame, route
     use_disk_state(spark)
     distinct = feed.where(F.col("route") == F.lit(route)).dropDuplicates(["feed_seq"])
 
+    # A restart keeps its checkpoint folder, and so its id.
+    stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
     def load(batch: DataFrame, batch_id: int) -> None:
-        import_micro_batch(spark, data_dir, batch, route, schema, table, output, quarantine, batch_id)
+        import_micro_batch(spark, data_dir, batch, route, schema, table, output, quarantine, stream_id, batch_id)
 
     writer = distinct.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

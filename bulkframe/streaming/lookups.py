@@ -1,109 +1,46 @@
-"""Lookup calls answered as their keys arrive in a stream.
+"""Lookup calls whose keys arrive in a stream, in any order and over any number of micro-batches.
 
-A call's keys may arrive over several micro-batches; a call is answered once all of them are
-in. Calls arrive in ``requested_at`` order, so a call is complete once a later call has been
-seen, and every call still open when the source is exhausted is answered at the end.
-
-Each micro-batch stages its keys under ``staged/batch_id=N`` and writes ``open/batch_id=N``,
-the calls still open after it: their latest ``requested_at`` and the first batch holding one
-of their keys. Only that small table is carried forward, so a batch reads the previous open
-calls, its own keys, and the staged batches from the oldest open call on (partition pruning
-on ``batch_id``), never the whole stream so far. Every output of batch N is written under
-``batch_id=N`` with overwrite, so a replayed batch replaces its own output, and answers are
-written exactly once.
+Nothing in a key says how many more its call has, so a call is complete when the input ends. Each
+micro-batch stages its keys under its own id, where a replay replaces them, and ``finish`` answers
+every call once from all of its keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bulkframe.plans import products as P
 from bulkframe.plans.lookups import answer_requests
 from bulkframe.sources.tables import read_table
-from bulkframe.streaming.common import batch_ids, read_batches, run_to_end, stream_dirs, table_stream, write_batch
+from bulkframe.streaming.common import read_batches, run_to_end, stream_dirs, table_stream, write_batch
 
 ANSWER_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())] + P.STORE_SCHEMA.fields)
-OPEN_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()),
-                            T.StructField("requested_at", T.TimestampType()),
-                            T.StructField("first_batch", T.LongType()),
-                            T.StructField("newest", T.TimestampType())])
-# The label of the answers written when the source is exhausted.
-FINAL_BATCH = 1 << 62
 
 
 class LookupAnswers:
-    """The folders of one lookup stream: staged keys, open calls and answers."""
+    """The folders of one lookup stream: staged keys and answers."""
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str, key_schema: T.StructType):
         self.spark = spark
         self.data_dir = data_dir
-        self.root = root
         self.key_schema = key_schema
-
-    @property
-    def staged(self) -> str:
-        return f"{self.root}/staged"
-
-    @property
-    def open(self) -> str:
-        return f"{self.root}/open"
-
-    @property
-    def answers(self) -> str:
-        return f"{self.root}/answers"
-
-    def _open_before(self, batch_id: int) -> DataFrame:
-        """Calls still open after the last batch before ``batch_id``."""
-        earlier = [b for b in batch_ids(self.spark, self.open) if b < batch_id]
-        if not earlier:
-            return self.spark.createDataFrame([], OPEN_SCHEMA)
-        return self.spark.read.schema(OPEN_SCHEMA).parquet(f"{self.open}/batch_id={max(earlier)}")
-
-    def _answer(self, ready: DataFrame, batch_id: int) -> None:
-        """Answer the ``ready`` calls (request_id, first_batch) from their staged keys."""
-        oldest = ready.agg(F.min("first_batch")).collect()[0][0]
-        if oldest is None:
-            write_batch(self.spark.createDataFrame([], ANSWER_SCHEMA), self.answers, batch_id)
-            return
-        staged = (self.spark.read.schema(self.key_schema).parquet(self.staged)
-                  .where(F.col("batch_id") >= F.lit(oldest)).select(*self.key_schema.fieldNames()))
-        keys = staged.join(ready.select("request_id"), "request_id", "left_semi")
-        routes = P.enabled_routes(self.spark, self.data_dir)
-        store = read_table(self.spark, self.data_dir, "product_store")
-        write_batch(answer_requests(keys, routes, store), self.answers, batch_id)
+        self.staged = f"{root}/staged"
+        self.answers = f"{root}/answers"
 
     def micro_batch(self, batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, self.staged, batch_id)
-        arrived = (self.spark.read.schema(self.key_schema).parquet(f"{self.staged}/batch_id={batch_id}")
-                   .groupBy("request_id").agg(F.max("requested_at").alias("requested_at"))
-                   .withColumn("first_batch", F.lit(batch_id).cast("bigint")))
-        before = self._open_before(batch_id)
-        calls = (before.select("request_id", "requested_at", "first_batch").unionByName(arrived)
-                 .groupBy("request_id").agg(F.max("requested_at").alias("requested_at"),
-                                            F.min("first_batch").alias("first_batch")))
-        # The latest request time seen so far, carried as epoch microseconds so that no
-        # time zone touches it on its way through the driver.
-        seen = before.select(F.unix_micros("newest").alias("t")).unionByName(
-            arrived.select(F.unix_micros("requested_at").alias("t")))
-        newest = seen.agg(F.max("t")).collect()[0][0]
-        if newest is None:
-            write_batch(self.spark.createDataFrame([], OPEN_SCHEMA), self.open, batch_id)
-            write_batch(self.spark.createDataFrame([], ANSWER_SCHEMA), self.answers, batch_id)
-            return
-        calls = calls.withColumn("newest", F.timestamp_micros(F.lit(newest)))
-        done = F.col("requested_at") < F.col("newest")
-        self._answer(calls.where(done), batch_id)
-        write_batch(calls.where(~done), self.open, batch_id)
 
     def finish(self) -> None:
-        """Answer every call still open; the source has no more rows."""
-        self._answer(self._open_before(FINAL_BATCH), FINAL_BATCH)
+        """Answer every call; the source has no more keys. Finishing again replaces the answers."""
+        keys = read_batches(self.spark, self.staged, self.key_schema)
+        store = read_table(self.spark, self.data_dir, "product_store")
+        answers = answer_requests(keys, P.enabled_routes(self.spark, self.data_dir), store)
+        answers.write.mode("overwrite").parquet(self.answers)
 
     def result(self) -> DataFrame:
-        return read_batches(self.spark, self.answers, ANSWER_SCHEMA)
+        return self.spark.read.schema(ANSWER_SCHEMA).parquet(self.answers)
 
 
 def start_lookup_answers(answers: LookupAnswers, keys: DataFrame, checkpoint: str,

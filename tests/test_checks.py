@@ -2,31 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from bulkframe.operators import checks
 
-SEED = ("id int, required_value string, checked_value int, unique_value string, parent_id int")
-
-
-def test_each_rule_has_its_sqlstate(spark):
-    rows = spark.createDataFrame([
-        (1, 2, None, 1, "not-null", 1), (2, 3, "check", -1, "check", 1), (3, 4, "unique", 1, "duplicate", 1),
-        (4, 5, "fk", 1, "fk", 999), (5, 6, "fine", None, "fine", None)],
-        f"position long, {SEED}")
-    stored = spark.createDataFrame([(1, "baseline", 1, "duplicate", 1)], SEED)
-    parents = spark.createDataFrame([(1,)], "id int")
-    ctx = ["position"]
-    row_level = checks.row_rule_violations(rows, ctx, checks.not_null_rules(["required_value"])
-                                           + checks.check_rules({"checked_value": F.col("checked_value") > 0}))
-    unique = checks.repeat_violations(rows.withColumn("g", F.lit(1)), ctx, ["g"], F.col("unique_value"),
-                                      "unique_value", "position",
-                                      existing=stored.select(F.lit(1).alias("g"), F.col("unique_value").alias("_bf_key")))
-    fk = checks.reference_violations(rows, ctx, "parent_id", parents, "id")
-    got = sorted(tuple(r) for r in row_level.unionByName(unique).unionByName(fk).collect())
-    assert got == [(1, "required_value", "not_null", "23502"), (2, "checked_value", "check", "23514"),
-                   (3, "unique_value", "unique", "23505"), (4, "parent_id", "foreign_key", "23503")]
-
 
 def test_repeats_report_later_occurrences_and_nulls_never_collide(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (4, None), (5, None), (6, "a")], "position long, k string")
@@ -40,3 +21,20 @@ def test_mixed_ids_report_the_first_record_that_differs(spark):
     assert [r["position"] for r in v.collect()] == [3]
     agree = spark.createDataFrame([(1, 1), (2, 2)], "position long, id int").withColumn("g", F.lit(1))
     assert checks.mixed_id_violations(agree, ["g"], F.col("id"), "position").count() == 0
+
+
+def test_rules_against_a_walk_over_random_shelves(spark):
+    rng = random.Random(11)
+    rows = [(n, rng.choice([None, "oak", "pine", "elm", "ash"]), rng.choice([None, -3, 0, 8]), rng.choice([None, 10, 20, 77])) for n in range(1, 60)]
+    held, rooms = {"ash"}, {10, 20}
+    want, seen = [], set()
+    for n, label, load, room in rows:
+        want += [(n, "label", "not_null", "23502")] * (label is None) + [(n, "load", "check", "23514")] * (load is not None and load < 0)
+        want += [(n, "label", "unique", "23505")] * (label in held | seen) + [(n, "room", "foreign_key", "23503")] * (room is not None and room not in rooms)
+        seen |= {label} - {None}
+    shelves = spark.createDataFrame(rows, "position long, label string, load int, room int").withColumn("g", F.lit("x"))
+    stored = spark.createDataFrame([("x", k) for k in held], "g string, _bf_key string")
+    found = checks.row_rule_violations(shelves, ["position"], checks.not_null_rules(["label"]) + checks.check_rules({"load": F.col("load") >= 0}))
+    found = found.unionByName(checks.repeat_violations(shelves, ["position"], ["g"], F.col("label"), "label", "position", existing=stored))
+    found = found.unionByName(checks.reference_violations(shelves, ["position"], "room", spark.createDataFrame([(r,) for r in rooms], "room int"), "room"))
+    assert sorted(map(tuple, found.collect())) == sorted(want)

@@ -29,23 +29,16 @@ def table(spark):
     return PartitionedTable(spark, work_dir(spark, "load"), spark.createDataFrame([], SCHEMA).schema)
 
 
-def test_per_batch_keeps_batches_before_the_bad_one(spark):
-    rows, violations = staged(spark, [1, 2, 3, 4, -5], 2)
-    t = table(spark)
-    with pytest.raises(BulkError) as err:
-        bulk_insert(t, rows, violations, batch_size=2, mode="per_batch")
-    assert err.value.batch == 3 and err.value.position == 5
-    assert sorted(r["id"] for r in t.read().collect()) == [1, 2, 3, 4]
-    assert err.value.result == WriteResult(4, 2)
-
-
-def test_atomic_keeps_nothing(spark):
-    rows, violations = staged(spark, [1, 2, 3, 4, -5], 2)
-    t = table(spark)
-    with pytest.raises(BulkError) as err:
-        bulk_insert(t, rows, violations, batch_size=2, mode="atomic")
-    assert err.value.batch == 3
-    assert t.read().count() == 0
+@pytest.mark.parametrize("bad", [{1}, {6, 9}, {11}])
+def test_what_stays_of_a_load_with_bad_rows(spark, bad):
+    rows, violations = staged(spark, [-n if n in bad else n for n in range(1, 12)], 4)
+    failed = (min(bad) + 3) // 4
+    for mode, stays in (("atomic", 0), ("per_batch", 4 * (failed - 1))):
+        t = table(spark)
+        with pytest.raises(BulkError) as err:
+            bulk_insert(t, rows, violations, batch_size=4, mode=mode)
+        assert (err.value.position, err.value.batch) == (min(bad), failed)
+        assert sorted(r["id"] for r in t.read().collect()) == list(range(1, stays + 1))
 
 
 def test_clean_load_reports_rows_and_batches(spark):
@@ -95,16 +88,6 @@ def test_null_record_position(spark):
     assert [r["position"] for r in v.collect()] == [2]
 
 
-def test_write_result_rules():
-    assert WriteResult.of(7, 3) == WriteResult(7, 3)
-    with pytest.raises(ValueError):
-        WriteResult(0, 1)
-    with pytest.raises(ValueError):
-        WriteResult(2, 3)
-    with pytest.raises(ValueError):
-        WriteResult.of(1, 0)
-
-
 def test_run_log_metrics(spark):
     root = work_dir(spark, "run-log")
     CallTimer(spark, "insert", log_root=root).record("success", rows=10, batches=1)

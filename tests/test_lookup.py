@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,23 +17,31 @@ def payloads(df, col="payload"):
     return sorted(r[col] for r in df.collect())
 
 
+@pytest.mark.parametrize("on", [["bin no."], ["bin no.", "side"]])
 @pytest.mark.parametrize("unique", [True, False])
-def test_repeated_keys_never_repeat_rows_and_duplicate_rows_all_return(spark, unique):
-    target = spark.createDataFrame([(1, "one-a"), (1, "one-b"), (2, "two")], "id int, payload string")
-    keys = spark.createDataFrame([(1, 1), (1, 2), (99, 3)], "id int, pos int")
-    got = bulk_lookup(target, keys, ["id"], unique_target_key=unique, position="pos")
-    assert payloads(got) == ["one-a", "one-b"]
-    assert got.columns == ["id", "payload"]
-    assert keys.count() == 3
-
-
-def test_composite_keys_match_as_one_tuple_with_odd_names(spark):
-    target = spark.createDataFrame([("north", 1, "n-1"), ("north", 2, "n-2"), ("south", 1, "s-1")],
-                                   "`tenant Code` string, `order\"id` int, payload string")
-    keys = spark.createDataFrame([(1, "south"), (2, "north")], "`order\"id` int, `tenant Code` string")
-    got = bulk_lookup(target, keys, ["tenant Code", 'order"id'])
-    assert payloads(got) == ["n-2", "s-1"]
-    assert got.columns == ["tenant Code", 'order"id', "payload"]
+def test_rows_found_are_those_of_a_plain_filter(spark, on, unique):
+    rng = random.Random(len(on))
+    rows = [(rng.randrange(30), rng.choice("LR"), f"crate {n}") for n in range(25 if unique else 90)]
+    if unique:
+        rows = list({r[:len(on)]: r for r in rows}.values())
+    asked = [(rng.randrange(40), rng.choice("LR")) for _ in range(50)]
+    target = spark.createDataFrame(rows, "`bin no.` int, side string, payload string")
+    found = bulk_lookup(target, spark.createDataFrame(asked, "`bin no.` int, side string"), on, unique_target_key=unique)
+    keys = {a[:len(on)] for a in asked}
+    assert found.columns == target.columns
+    assert payloads(found) == sorted(r[2] for r in rows if r[:len(on)] in keys)
+
+
+def test_a_tenant_is_read_from_its_own_folders(spark):
+    schema = "sku string, target_schema string, load_id string"
+    table = PartitionedTable(spark, work_dir(spark, "tenants"), spark.createDataFrame([], schema).schema)
+    names = ["Kite_EU", 'Kite "EU"', "kite_eu"]
+    table.append(spark.createDataFrame([(f"{n}-{i}", n, "x") for n in names for i in range(4)], schema))
+    for name in names:
+        own = table.read().where(F.col("target_schema") == name)
+        found = bulk_lookup(own, table.read().select("sku"), ["sku"])
+        assert payloads(found, "sku") == [f"{name}-{i}" for i in range(4)]
+        assert "PartitionFilters: [isnotnull(target_schema" in own._jdf.queryExecution().executedPlan().toString()
 
 
 def test_empty_keys_give_empty_result_even_without_a_table(spark):
@@ -82,20 +92,6 @@ def test_uuid_keys_accept_either_case(spark):
         cast_keys(spark.createDataFrame([("not-a-uuid",)], "id string"), target, ["id"], uuid_columns=["id"])
 
 
-def test_lookups_stay_inside_one_schema(spark):
-    schema = "id int, category string, value string, target_schema string, load_id string"
-    struct = spark.createDataFrame([], schema).schema
-    table = PartitionedTable(spark, work_dir(spark, "product"), struct)
-    table.append(spark.createDataFrame([(1, "A", "A-1", "tenant_a", "l1"), (1, "A", "A-1-duplicate", "tenant_a", "l1"),
-                                        (1, "B", "B-1", "tenant_b", "l1"), (2, "B", "B-2", "tenant_b", "l1")], schema))
-    tenant_a = table.read().where(F.col("target_schema") == "tenant_a")
-    keys = spark.createDataFrame([(1,), (1,), (99,)], "id int")
-    assert payloads(bulk_lookup(tenant_a, keys, ["id"]), "value") == ["A-1", "A-1-duplicate"]
-    assert bulk_lookup(tenant_a, spark.createDataFrame([(2,)], "id int"), ["id"]).count() == 0
-    plan = tenant_a._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "tenant_a" in plan
-
-
 def test_lookup_call_logs_matched_rows_and_keys_sent(spark):
     from bulkframe.operators.runlog import read_run_log
     from bulkframe.plans.lookups import lookup_products_by_sku

@@ -5,7 +5,6 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bulkframe.functions.values import code_of, enum_from_ordinal, enum_ordinal, enum_valid
@@ -13,27 +12,16 @@ from bulkframe.operators.mapping import flat_columns, resolve_leaves
 from bulkframe.plans.lookups import materialize_products
 from bulkframe.plans.products import PRIORITY_CODES, STATUS_VALUES
 
-INPUT = ("id bigint, value string, status string, priority string, amount struct<value: decimal(12,2)>, "
-         "address struct<city: string, point: struct<latitude: double, longitude: double>>, parent struct<id: string>")
-RENAMES = {"amount.value": "amount", "address.city": "addr_city", "address.point.latitude": "addr_geo_latitude",
-           "address.point.longitude": "addr_geo_longitude", "parent.id": "parent_id"}
-
-
-def test_nested_records_flatten_with_prefixes_and_null_parents(spark):
-    df = spark.createDataFrame([
-        (801, "alpha", "ACTIVE", "HIGH", {"value": Decimal("12.50")}, {"city": "Madrid", "point": {"latitude": 40.4, "longitude": -3.7}}, {"id": "p1"}),
-        (802, "beta", "DISABLED", "LOW", {"value": Decimal("7.25")}, None, None),
-        (803, "active-duplicate", "ACTIVE", "HIGH", {"value": Decimal("12.50")}, {"city": None, "point": None}, None),
-    ], INPUT)
-    struct = df.select(F.struct(*df.columns).alias("r"))
-    leaves = resolve_leaves(struct.schema["r"].dataType, RENAMES)
-    cols = flat_columns("r", leaves, {"priority": lambda c: code_of(c, PRIORITY_CODES)})
-    rows = {r["id"]: r for r in struct.select(*cols).collect()}
-    assert list(rows[801].asDict()) == ["id", "value", "status", "priority", "amount", "addr_city",
-                                        "addr_geo_latitude", "addr_geo_longitude", "parent_id"]
-    assert rows[801]["priority"] == 9 and rows[802]["priority"] == 1 and rows[801]["addr_geo_latitude"] == 40.4
-    assert (rows[802]["addr_city"], rows[802]["addr_geo_latitude"], rows[802]["addr_geo_longitude"]) == (None, None, None)
-    assert rows[803]["addr_geo_longitude"] is None and rows[802]["parent_id"] is None
+def test_a_missing_parent_empties_every_leaf_below_it(spark):
+    parcels = spark.sql("""SELECT inline(array(
+        named_struct('no', 1, 'r', named_struct('route', named_struct('depot', 'K7', 'slot', named_struct('row', 4)), 'rank', 'LOW')),
+        named_struct('no', 2, 'r', named_struct('route', named_struct('depot', 'M2', 'slot', NULL), 'rank', NULL)),
+        named_struct('no', 3, 'r', named_struct('route', NULL, 'rank', 'HIGH')),
+        named_struct('no', 4, 'r', NULL)))""")
+    leaves = resolve_leaves(parcels.schema["r"].dataType, {"route.slot.row": "shelf"})
+    flat = parcels.select("no", *flat_columns("r", leaves, {"rank": lambda c: code_of(c, PRIORITY_CODES)})).orderBy("no")
+    assert flat.columns == ["no", "route_depot", "shelf", "rank"]
+    assert [tuple(r) for r in flat.collect()] == [(1, "K7", 4, 1), (2, "M2", None, None), (3, None, None, 9), (4, None, None, None)]
 
 
 def ddl(spark, text):

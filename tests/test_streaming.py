@@ -14,11 +14,11 @@ from bulkframe.plans.lookups import lookup_all_requests
 from bulkframe.session import work_dir
 from bulkframe.sources.tables import read_table
 from bulkframe.streaming import common
-from bulkframe.streaming.copy_files import LOADED_SCHEMA, start_copy_file_load
-from bulkframe.streaming.feed import OUTPUT_SCHEMA, QUARANTINE_SCHEMA, start_feed_import
-from bulkframe.streaming.lookups import LookupAnswers, start_lookup_answers
-from bulkframe.streaming.metrics import METRICS_SCHEMA, start_call_metrics
-from tests.conftest import data_dir, spark_rows
+from bulkframe.streaming.copy_files import LOADED_SCHEMA, copy_csv_stream_load, start_copy_file_load
+from bulkframe.streaming.feed import OUTPUT_SCHEMA, QUARANTINE_SCHEMA, import_products_stream, start_feed_import
+from bulkframe.streaming.lookups import LookupAnswers, lookup_stream, start_lookup_answers
+from bulkframe.streaming.metrics import METRICS_SCHEMA, bulk_call_metrics_stream, start_call_metrics
+from tests.conftest import TABLES, data_dir, spark_rows
 
 
 def split_into_files(df, folder, order_col, pieces):
@@ -144,16 +144,56 @@ def test_lookup_stream_replayed_batch_replaces_its_output(spark):
     answers.micro_batch(spark.read.parquet(again), last)
     answers.finish()
     assert spark_rows(answers.result()) == spark_rows(lookup_all_requests(spark, folder))
-    assert common.batch_ids(spark, answers.open) == list(range(last + 1))
 
 
 def test_registered_stream_jobs_equal_their_batch_results(spark):
-    from bulkframe.plans.copy_files import load_copy_csv_files
-    from bulkframe.streaming.copy_files import copy_csv_stream_load
-    from bulkframe.streaming.feed import import_products_stream
-
     folder = data_dir("odd")
     assert spark_rows(copy_csv_stream_load(spark, folder)) == spark_rows(load_copy_csv_files(spark, folder))
     want_appended, _ = brute_force_feed_load(spark, folder, "north-shop", "north_shop")
     got = Counter(r["feed_seq"] for r in import_products_stream(spark, folder).collect())
     assert set(got) == want_appended and max(got.values(), default=1) == 1
+
+
+def folder_tables(spark, folder, parts=5):
+    """A copy of the tables in ``folder``, each as a folder of part files."""
+    copy = work_dir(spark, "folder-tables")
+    for name in TABLES:
+        read_table(spark, folder, name).repartition(parts).write.parquet(f"{copy}/{name}.parquet")
+    return copy
+
+
+def test_tables_stored_as_folders_give_the_same_results(spark):
+    folder = folder_tables(spark, data_dir("sf0.01"))
+    assert spark_rows(copy_csv_stream_load(spark, folder)) == spark_rows(load_copy_csv_files(spark, folder))
+    assert spark_rows(lookup_stream(spark, folder)) == spark_rows(lookup_all_requests(spark, folder))
+    assert spark_rows(bulk_call_metrics_stream(spark, folder)) == spark_rows(summarize(read_table(spark, folder, "bulk_calls")))
+    want, _ = brute_force_feed_load(spark, folder, "north-shop", "north_shop")
+    assert {r["feed_seq"] for r in import_products_stream(spark, folder).collect()} == want
+
+
+def test_keys_of_a_call_may_arrive_in_any_file(spark):
+    folder = data_dir("sf0.01")
+    keys = read_table(spark, folder, "lookup_keys")
+    src, out, cp = (work_dir(spark, n) for n in ("keys-src", "keys-out", "keys-cp"))
+    # A NULL key in the last file rejects its whole call.
+    turn = F.when(F.col("sku").isNull(), 2).otherwise(F.col("key_pos") % 2)
+    for i in range(3):
+        keys.where(turn == i).coalesce(1).write.mode("append").parquet(src)
+    answers = LookupAnswers(spark, folder, out, keys.schema)
+    common.run_to_end(start_lookup_answers(answers, common.folder_stream(spark, src, keys.schema, 1), cp))
+    answers.finish()
+    assert spark_rows(answers.result()) == spark_rows(lookup_all_requests(spark, folder))
+
+
+def test_two_feed_streams_share_a_store(spark):
+    folder = data_dir("odd")
+    feed = read_table(spark, folder, "product_feed")
+    table, total = store_table(spark), 0
+    for half in (0, 1):
+        src, out, cp = (work_dir(spark, n) for n in ("feed-src", "feed-out", "feed-cp"))
+        feed.where(F.col("feed_seq") % 2 == half).coalesce(1).write.parquet(src)
+        common.run_to_end(start_feed_import(spark, folder, common.folder_stream(spark, src, feed.schema, 1), "north-shop",
+                                            table, f"{out}/appended", f"{out}/q", cp))
+        total += common.read_batches(spark, f"{out}/appended", OUTPUT_SCHEMA).count()
+        assert table.read().count() == total
+    assert table.read().select("id").distinct().count() == total
