@@ -3,13 +3,13 @@
 A load validates its target before reading data, stages the mapped rows once so that the rows
 checked are the rows written, runs every constraint scan, and only then appends in a single
 write job. Batches are numbered from positions, ``(position - 1) div batch_size + 1``; they
-are reported, not used to cut files, and no job runs per batch. The rows written are counted
-by an observation on the write itself and reconciled with the rows staged.
+are reported, not used to cut files, and no job runs per batch. The staged rows are counted
+against the rows sent before the write, so a mismatch leaves the table as it was.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bulkframe.sources.store import PartitionedTable
@@ -17,15 +17,14 @@ from bulkframe.spec import BulkError, WriteResult
 
 
 def write_counted(table: PartitionedTable, rows: DataFrame, expected: int, batches: int) -> WriteResult:
-    """Append ``rows`` in one job and check that exactly ``expected`` rows were written."""
-    if expected == 0:
+    """Append staged ``rows`` in one job once they are ``expected`` rows; otherwise write nothing."""
+    found = rows.count()
+    if found != expected:
+        raise BulkError(f"{found} rows are staged but {expected} were sent", rule="count")
+    if found == 0:
         return WriteResult(0, 0)
-    obs = Observation("bulk_insert")
-    table.append(rows.observe(obs, F.count(F.lit(1)).alias("rows")))
-    written = int(obs.get["rows"])
-    if written != expected:
-        raise BulkError(f"wrote {written} rows but {expected} were sent", rule="count")
-    return WriteResult(written, batches)
+    table.append(rows)
+    return WriteResult(found, batches)
 
 
 def first_violation(violations: DataFrame, batch_size: int):
@@ -47,8 +46,8 @@ def bulk_insert(table: PartitionedTable, rows: DataFrame, violations: DataFrame,
     ``positioned``, when given, is the number of input records numbered 1..n, of which
     ``rows`` holds the mapped ones; a record that maps to no row must be reported as a
     violation at its position. Every position before the first violation then holds a row,
-    so the rows and batches to write follow from the numbers alone and no counting pass runs;
-    the write's own row count still checks them.
+    so the rows and batches to write follow from the numbers alone, and the count of the
+    staged rows checks them.
 
     ``groups`` name the columns that positions restart in (one load per route, say); batches
     are counted per group. ``positioned`` is only meaningful without groups.

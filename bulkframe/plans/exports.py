@@ -77,9 +77,10 @@ def write_copy_files(lines: DataFrame, path: str, max_lines: int = 100_000) -> N
     """Write lines as UTF-8 text files, one folder per target schema, at most ``max_lines`` each.
 
     Every line ends with LF and no file has a header. Files stay bounded so that a loader can
-    read each one whole even though quoted line breaks make them unsplittable.
+    read each one whole even though quoted line breaks make them unsplittable. ``path`` must
+    not exist yet.
     """
-    (lines.select("target_schema", "line").write.mode("overwrite")
+    (lines.select("target_schema", "line").write
      .option("maxRecordsPerFile", max_lines).option("lineSep", "\n")
      .partitionBy("target_schema").text(path))
 

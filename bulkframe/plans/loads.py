@@ -21,7 +21,7 @@ from bulkframe.plans import products as P
 from bulkframe.session import work_dir
 from bulkframe.sources.store import PartitionedTable
 from bulkframe.sources.tables import read_table
-from bulkframe.spec import BulkError, TableName
+from bulkframe.spec import BulkError, TableName, WriteResult
 
 STORE_TABLE = TableName("product_store")
 
@@ -46,6 +46,19 @@ def new_load_id() -> str:
     return f"load-{uuid.uuid4().hex[:16]}"
 
 
+def append_numbered(table: PartitionedTable, rows: DataFrame, order_by: list[str], load_id: str, batch_size: int,
+                    target: str) -> WriteResult:
+    """Append store rows under the schema ``target`` as one load, in batches cut in ``order_by`` order."""
+    stats: dict = {}
+    numbered = with_positions(rows, order_by, stats=stats)
+    stamped = numbered.select(
+        *[F.lit(target).alias(c) if c == "target_schema" else
+          F.lit(load_id).alias(c) if c == "load_id" else
+          batch_number("position", batch_size).cast("int").alias(c) if c == "batch_no" else F.col(c)
+          for c in P.STORE_COLUMNS])
+    return write_counted(table, stamped, stats["rows"], -(-stats["rows"] // batch_size))
+
+
 def bulk_insert_tenant_copy(spark: SparkSession, data_dir: str, source: str = "lake_market",
                             target: str = "tenant_copy", batch_size: int = 1000, load_id: str = "tenant-copy-1",
                             store_root: str | None = None) -> DataFrame:
@@ -60,17 +73,7 @@ def bulk_insert_tenant_copy(spark: SparkSession, data_dir: str, source: str = "l
     load_id = load_id or new_load_id()
     timer = CallTimer(spark, "insert", target)
     src = read_table(spark, data_dir, "product_store").where(F.col("target_schema") == F.lit(source))
-    n = src.count()
-    if n:
-        ranked = with_positions(src, ["sku"])
-        stamped = ranked.select(
-            *[F.lit(target).alias(c) if c == "target_schema" else
-              F.lit(load_id).alias(c) if c == "load_id" else
-              batch_number("position", batch_size).cast("int").alias(c) if c == "batch_no" else F.col(c)
-              for c in P.STORE_COLUMNS])
-        result = write_counted(table, stamped, n, -(-n // batch_size))
-    else:
-        result = write_counted(table, src, 0, 0)
+    result = append_numbered(table, src, ["sku"], load_id, batch_size, target)
     timer.record("success", rows=result.affected_rows, batches=result.batches)
     return table.read().where(F.col("target_schema") == F.lit(target))
 

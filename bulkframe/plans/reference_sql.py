@@ -28,7 +28,7 @@ def load(name: str) -> str:
     """The statement ``name``, with its placeholders filled in."""
     text = (HERE / f"{name}.sql").read_text()
     text = re.sub(r"\{frame:(\w+)\}", lambda m: _frame(m.group(1)), text)
-    for ref in set(re.findall(r"\{(feed_violations|feed_rows|tenant_copy|all_request_answers|batch_reconciliation)\}", text)):
+    for ref in set(re.findall(r"\{(feed_violations|feed_rows|tenant_copy|all_request_answers|batch_reconciliation|newest_rows)\}", text)):
         text = text.replace("{" + ref + "}", load(ref))
     if "{sku_lookup}" in text:
         text = text.replace("{sku_lookup}", _lookup("sku"))

@@ -20,6 +20,25 @@ def approx_call_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return runlog.duration_quantiles(read_table(spark, data_dir, "bulk_calls"))
 
 
+def call_throughput_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items a second by operation and size, to choose batch sizes and key counts.
+
+    An insert's items are its rows and its size is its rows per batch; a lookup's items and size
+    are the keys sent. ``size_class`` is the smallest power of ten, at least 10, that isn't below
+    the size. Only successful calls with items, a duration and (inserts) batches count, each once.
+    """
+    calls = runlog.once_per_call(read_table(spark, data_dir, "bulk_calls").where(F.col("outcome") == "success"))
+    insert, lookup = F.col("operation") == "insert", F.col("operation") == "lookup"
+    sized = calls.select("operation", "duration_ms", F.when(insert, F.col("rows")).when(lookup, F.col("keys_sent")).alias("items"),
+                         F.when(insert, F.col("batches")).when(lookup, F.lit(1)).alias("parts"))
+    sized = sized.where((F.col("items") > 0) & (F.col("parts") > 0) & (F.col("duration_ms") > 0))
+    # The digits of (size, rounded up, minus one) give the power without any rounding of logarithms.
+    digits = F.length(F.expr("(items - 1) div parts").cast("string"))
+    return sized.groupBy("operation", F.pow(F.lit(10), digits).cast("bigint").alias("size_class")).agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("items").alias("items"), F.sum("duration_ms").alias("duration_ms"),
+        (F.sum("items") * 1000 / F.sum("duration_ms")).alias("items_per_second"))
+
+
 def reconcile_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the client says it sent against rows stored, per load and batch.
 

@@ -18,7 +18,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 TABLES = ["tenant_routes", "makers", "product_store", "load_manifest", "product_feed", "lookup_keys",
-          "copy_files", "bulk_calls"]
+          "copy_files", "bulk_calls", "events"]
 
 
 def data_root() -> Path:
