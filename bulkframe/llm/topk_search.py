@@ -8,6 +8,10 @@ the best of all shards, merged, are exactly the best overall.
 
 Queries come in blocks of bounded size. Those of a block are scored together: frequent terms as
 matrices, rare ones through their postings.
+
+Documents are searched in shares that grow from a single shard to most of the table. A query's k-th
+best result so far is the bar for the next share, whose tasks return only what passes it. So a query
+gets a few times k rows from each share, however many tasks there are.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ BLOCK_ROWS = 128
 QUERY_ROWS = 256
 DENSE_TERMS = 768
 TERMS_PER_PART = 1 << 14
+SHARE_GROWTH = 8
 _PUNCTUATION = b".,;:!?\"'()[]{}<>"
 
 
@@ -80,11 +85,12 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class TopResults:
-    """The best results of each query so far: highest scores, then smallest ids."""
+    """The best results of each query that pass its bar: highest scores, then smallest ids."""
 
-    def __init__(self, queries: int, results: int):
-        self.scores = np.full((queries, results), -np.inf)
-        self.ids = np.full((queries, results), np.iinfo(np.int64).max)
+    def __init__(self, bar_scores: np.ndarray, bar_ids: np.ndarray, results: int):
+        self.bar_scores, self.bar_ids = bar_scores[:, None], bar_ids[:, None]
+        self.scores = np.repeat(self.bar_scores, results, axis=1)
+        self.ids = np.repeat(self.bar_ids, results, axis=1)
 
     def add(self, query: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         scores = np.hstack((self.scores[query], np.where(scores > 0, scores, -np.inf)))
@@ -92,6 +98,10 @@ class TopResults:
         order = np.lexsort((ids, -scores))[:, :self.scores.shape[1]]
         self.scores[query], self.ids[query] = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
 
+    def found(self) -> tuple[np.ndarray, np.ndarray]:
+        """Query and place of every result; places that still hold the bar are left out."""
+        return np.nonzero((self.scores > 0) & ((self.scores != self.bar_scores) | (self.ids != self.bar_ids)))
+
 
 def search_shard(ids: np.ndarray, texts: list[bytes], queries: Queries, top: TopResults) -> None:
     """Add a shard's documents to ``top``."""
@@ -160,20 +170,47 @@ def _summed(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"part": rows["part"][:1], "counts": [np.sum([np.frombuffer(c, np.int64) for c in rows["counts"]], axis=0).tobytes()]})
 
 
-def _searched(shared: Broadcast, results: int):
+def _searched(shared: Broadcast, bar: Broadcast, results: int):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         queries = shared.value
-        top = TopResults(len(queries.ids), results)
+        top = TopResults(*bar.value, results)
         for batch in batches:
             for low in range(0, len(batch), SHARD_ROWS):
                 shard = batch.iloc[low:low + SHARD_ROWS]
                 search_shard(shard["doc_id"].to_numpy(np.int64), shard["text"].tolist(), queries, top)
-        query, rank = np.nonzero(top.scores > 0)
+        query, rank = top.found()
         yield pd.DataFrame({"query_id": np.array(queries.ids, np.int64)[query], "doc_id": top.ids[query, rank], "score": top.scores[query, rank]})
 
     return search
 
 
+def _shares(texts: DataFrame) -> list[DataFrame]:
+    """Cut the documents at random into a first share of about a shard and others, each several times as large."""
+    rows, steps = texts.count(), 0
+    while rows > SHARD_ROWS * SHARE_GROWTH ** steps:
+        steps += 1
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(SHARE_GROWTH ** steps))
+    shares = []
+    for step in reversed(range(steps)):
+        tasks = -(-rows // (SHARD_ROWS * SHARE_GROWTH ** (steps - step)))
+        sample = materialize(texts.where(draw < SHARE_GROWTH ** step).repartition(tasks), "search-share")
+        shares.insert(0, texts.where(draw >= SHARE_GROWTH ** step))
+        texts = sample
+    return [texts, *shares]
+
+
+def _best(found: DataFrame, results: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= results)
+
+
+def _bar(best: DataFrame, queries: Queries, results: int) -> tuple[np.ndarray, np.ndarray]:
+    """Score and id of each query's last result; queries with fewer results take whatever scores."""
+    last = {r["query_id"]: (r["score"], r["doc_id"]) for r in best.where(F.col("rank") == results).collect()}
+    scores, ids = zip(*(last.get(i, (-np.inf, np.iinfo(np.int64).max)) for i in queries.ids))
+    return np.array(scores), np.array(ids, np.int64)
+
+
 def search_documents(docs: DataFrame, queries: DataFrame, results: int = RESULTS) -> DataFrame:
     """Return ``query_id, rank, doc_id, score``: the ``results`` best documents of each query.
 
@@ -188,7 +225,8 @@ def search_documents(docs: DataFrame, queries: DataFrame, results: int = RESULTS
     asked = materialize(queries.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
                         .agg(F.max("text").cast("binary").alias("text")), "queries")
     blocks = 1 + (asked.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0) // QUERY_BYTES
-    found = spark.createDataFrame([], "query_id bigint, doc_id bigint, score double")
+    nothing = spark.createDataFrame([], "query_id bigint, doc_id bigint, score double")
+    answers, shares = _best(nothing, results), _shares(texts)
     for block in range(blocks):
         rows = asked.where(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == block).collect()
         own = read_queries(sorted((r["doc_id"], bytes(r["text"] or b"")) for r in rows))
@@ -200,9 +238,13 @@ def search_documents(docs: DataFrame, queries: DataFrame, results: int = RESULTS
         frequency = np.concatenate([counts[i] for i in sorted(counts)])
         own.weight *= np.log(1 + (documents - frequency + 0.5) / (frequency + 0.5))[own.term]
         own.mean_length = max(1.0, words / max(1, documents))
-        found = found.union(texts.mapInPandas(_searched(spark.sparkContext.broadcast(own), results), found.schema))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= results).select("query_id", "rank", "doc_id", "score")
+        shared, best = spark.sparkContext.broadcast(own), _best(nothing, results)
+        for share in shares:
+            bar = spark.sparkContext.broadcast(_bar(best, own, results))
+            found = share.mapInPandas(_searched(shared, bar, results), nothing.schema)
+            best = materialize(_best(best.drop("rank").union(found), results), "search-results")
+        answers = answers.union(best)
+    return answers.select("query_id", "rank", "doc_id", "score")
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -63,3 +63,14 @@ def test_blocks_of_queries_give_the_same(spark, monkeypatch):
     docs = documents(spark, rows)
     monkeypatch.setattr(topk_search, "QUERY_BYTES", 400)
     check(docs, rows, docs.where("doc_id % 5 = 0"), 4)
+
+
+def test_growing_shares_give_the_same(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 60}" for _ in range(rng.choice([1, 4, 30])))) for i in range(700)]
+    rows += [(1000 + i, rows[20][1]) for i in range(150)] + [(20, rows[20][1])] * 3
+    docs = documents(spark, rows).repartition(3)
+    monkeypatch.setattr(topk_search, "SHARD_ROWS", 16)
+    shares = topk_search._shares(docs)
+    assert len(shares) == 3 and sum(s.count() for s in shares) == len(rows)
+    check(docs, rows, docs.where("doc_id % 10 = 0").distinct(), 5)
