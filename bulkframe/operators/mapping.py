@@ -1,14 +1,14 @@
 """Mapping nested records onto flat stored columns, and rebuilding records from rows.
 
 A mapping is resolved from the input ``StructType`` before any row is read: every leaf field
-gets a stored column name (the path joined with ``_`` unless renamed) or is omitted. Nested
+gets a stored column name (the path joined with ``_`` unless renamed), several names, or is omitted. Nested
 values are read with ``getField``, so a NULL parent makes every leaf below it NULL, and
 Catalyst prunes the scan to the leaves that are stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,11 +29,13 @@ class Leaf:
     action: str  # "store" or "omit"
 
 
-def resolve_leaves(schema: T.StructType, renames: Mapping[str, str] | None = None,
+def resolve_leaves(schema: T.StructType, renames: Mapping[str, str | Sequence[str]] | None = None,
                    omit: Iterable[str] = (), collections: str = "reject",
                    separator: str = "_") -> list[Leaf]:
     """Resolve every leaf path of ``schema`` to a stored column or an omission.
 
+    ``renames`` gives a path its column, or a list of columns that each store its value.
+
     Collections and other unsupported types reject the whole mapping unless they are listed
     in ``omit`` or ``collections="omit"``. Two stored names that are equal, or equal when
     case is ignored, are rejected since Spark resolves names without case by default.
@@ -55,8 +57,8 @@ def resolve_leaves(schema: T.StructType, renames: Mapping[str, str] | None = Non
                 else:
                     raise ValueError(f"field {path} has unsupported type {field.dataType.simpleString()}")
             else:
-                leaves.append(Leaf(path, field.dataType,
-                                   renames.get(path, path.replace(".", separator)), "store"))
+                names = renames.get(path, path.replace(".", separator))
+                leaves.extend(Leaf(path, field.dataType, name, "store") for name in ([names] if isinstance(names, str) else names))
 
     walk(schema, "")
     unknown = set(renames) - {leaf.path for leaf in leaves}
@@ -103,6 +105,20 @@ def flat_columns(root: Column | str, leaves: list[Leaf],
     return [value.alias(name) for name, value in flat_values(root, leaves, converters).items()]
 
 
+def complete_rows(rows: DataFrame, schema: T.StructType, defaults: Mapping[str, Column] | None = None) -> DataFrame:
+    """``rows`` with exactly the columns of ``schema``: a column they omit takes its default, or NULL.
+
+    A column that is present keeps its values, NULL too. Defaults may use any column of ``rows``.
+    """
+    defaults = defaults or {}
+    unknown = set(defaults) - set(schema.fieldNames())
+    if unknown:
+        raise ValueError(f"defaults for columns that do not exist: {sorted(unknown)}")
+    return rows.select(*[
+        F.col(f"`{f.name}`") if f.name in rows.columns else defaults.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields])
+
+
 def leaves_frame(spark, leaves: list[Leaf]) -> DataFrame:
     """The resolved mapping as rows: path, Spark SQL type name, stored column, action."""
     schema = "path string, source_type string, column string, action string"

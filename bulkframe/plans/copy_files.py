@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bulkframe.functions.copy_text import copy_line
 from bulkframe.functions.values import enum_valid
 from bulkframe.operators.claims import resolve_first_claims
+from bulkframe.operators.mapping import complete_rows
 from bulkframe.operators.runlog import RUN_LOG_SCHEMA, default_log_root
 from bulkframe.operators.skew import keyed_join
 from bulkframe.plans import products as P
@@ -101,7 +102,7 @@ def import_copy_files(spark: SparkSession, data_dir: str, store_root: str | None
     parsed = materialize(parsed_copy_files(spark, data_dir), "copy-import")
     files = parsed.select("file_name", "target_schema", F.col("reason").isNotNull().alias("quarantine"))
     schemas = P.enabled_routes(spark, data_dir).select("target_schema").distinct().withColumn("_bf_ok", F.lit(True))
-    files = files.join(F.broadcast(schemas), "target_schema", "left").withColumn(
+    files = files.join(schemas, "target_schema", "left").withColumn(
         "route", ~F.coalesce("_bf_ok", F.lit(False))).drop("_bf_ok")
     rows = C.loaded_rows(parsed, PRODUCT_FIELDS)
 
@@ -153,11 +154,8 @@ def import_copy_files(spark: SparkSession, data_dir: str, store_root: str | None
         F.when(success, F.lit(None).cast("string")).otherwise(reason).alias("reason")), "copy-import-result")
 
     good = result.where(F.col("outcome") == "success").select("file_name")
-    to_write = rows.join(good, "file_name", "left_semi").select(
-        *[F.col("file_name").alias(c) if c == "load_id" else F.lit(1).alias(c) if c == "batch_no"
-          else (F.col(c) if c in P.COPY_FIELDS or c == "target_schema" else F.lit(None).cast(P.STORE_SCHEMA[c].dataType).alias(c))
-          for c in P.STORE_COLUMNS])
-    table.append(to_write)
+    table.append(complete_rows(rows.join(good, "file_name", "left_semi"), P.STORE_SCHEMA,
+                               {"load_id": F.col("file_name"), "batch_no": F.lit(1)}))
     now = dt.datetime.now(dt.timezone.utc)
     calls = result.select(
         F.xxhash64("file_name", F.lit(uuid.uuid4().hex)).alias("call_id"), F.lit("insert").alias("operation"), "outcome", "target_schema",

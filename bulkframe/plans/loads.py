@@ -197,8 +197,6 @@ def import_products_all_routes(spark: SparkSession, data_dir: str, batch_size: i
     except BulkError:
         timer.record("error")
         return report("error")
-    written = table.read().where(F.col("load_id") == F.lit(load_id)).groupBy("target_schema").agg(
-        F.count(F.lit(1)).alias("written"))
-    per_route = P.tenant_routes(spark, data_dir).join(written, "target_schema", "inner").select("route", "written")
+    per_route = stamped.groupBy("route").agg(F.count(F.lit(1)).alias("written"))
     timer.record("success", rows=result.affected_rows, batches=result.batches)
     return report("success", per_route)

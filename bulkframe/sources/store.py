@@ -1,20 +1,24 @@
 """A tenant-partitioned Parquet table that bulk loads append to.
 
-Layout: ``<root>/target_schema=<schema>/load_id=<load>/part-*.parquet``. Partition values keep
+Layout: ``<root>/target_schema=<schema>/write_id=<write>/part-*.parquet``. Partition values keep
 case, spaces and quotes, which catalog databases would fold or reject. Reads always use the
 declared schema, so partition values are never re-typed, and a filter on ``target_schema``
-prunes to one tenant's folders. ``load_id`` lets one load be counted, or replaced when a
-stream replays a micro-batch.
+prunes to one tenant's folders. Each write has one folder in each schema, however many loads it
+holds, so a stream that replays a micro-batch replaces that batch's rows and no others.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bulkframe.sources.tables import path_exists
 
-PARTITION_COLUMNS = ("target_schema", "load_id")
+PARTITION_COLUMNS = ("target_schema",)
+WRITE_COLUMN = "write_id"
 
 
 class PartitionedTable:
@@ -34,17 +38,19 @@ class PartitionedTable:
         """All stored rows in declared column order; empty when nothing was written yet."""
         if not path_exists(self.spark, self.root):
             return self.spark.createDataFrame([], self.schema)
-        df = (self.spark.read.schema(self.schema).option("basePath", self.root)
-              .parquet(self.root))
+        stored = T.StructType([*self.schema.fields, T.StructField(WRITE_COLUMN, T.StringType())])
+        df = self.spark.read.schema(stored).option("basePath", self.root).parquet(self.root)
         return df.select(*self.schema.fieldNames())
 
     def append(self, df: DataFrame) -> None:
         """Append rows in one write job. A failed job publishes no files."""
-        (df.select(*self.schema.fieldNames()).write.mode("append")
-         .partitionBy(*self.partition_columns).parquet(self.root))
+        self._write(df, uuid.uuid4().hex, "append")
+
+    def replace(self, df: DataFrame, write_id: str) -> None:
+        """Write rows in place of those that ``write_id`` wrote to the same schemas before."""
+        self._write(df, write_id, "overwrite")
 
-    def replace_partitions(self, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df``; others stay as they are."""
-        (df.select(*self.schema.fieldNames()).write.mode("overwrite")
+    def _write(self, df: DataFrame, write_id: str, mode: str) -> None:
+        (df.select(*self.schema.fieldNames(), F.lit(write_id).alias(WRITE_COLUMN)).write.mode(mode)
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_columns).parquet(self.root))
+         .partitionBy(*self.partition_columns, WRITE_COLUMN).parquet(self.root))

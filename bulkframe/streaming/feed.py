@@ -3,7 +3,7 @@
 Redelivered messages are dropped by a streaming de-duplication on feed_seq. Each micro-batch
 checks its records against the row rules and the maker reference, drops any whose sku or id
 is already stored, lets the earliest feed_seq win among the rest, appends the winners to the
-store under a load id made of the stream and the batch (a replay replaces that partition), and sends
+store under a load id made of the stream and the batch (a replay replaces those rows), and sends
 every other record to a quarantine with the first rule it broke.
 """
 
@@ -101,9 +101,9 @@ def import_micro_batch(spark: SparkSession, data_dir: str, batch: DataFrame, rou
         "feed_seq", *[F.coalesce(F.col("id"), fresh).alias("id") if c == "id" else
                       F.lit(schema).alias(c) if c == "target_schema" else F.col(c)
                       for c in OUTPUT_SCHEMA.fieldNames()[1:]])
-    table.replace_partitions(appended.select(
+    table.replace(appended.select(
         *[F.lit(load_id).alias(c) if c == "load_id" else F.lit(1).alias(c) if c == "batch_no" else F.col(c)
-          for c in P.STORE_COLUMNS]))
+          for c in P.STORE_COLUMNS]), load_id)
     write_batch(appended, output, batch_id)
     write_batch(decided.where(F.col("_bf_rule").isNotNull()).select("feed_seq", F.col("_bf_rule").alias("rule")),
                 quarantine, batch_id)

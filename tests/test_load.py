@@ -97,3 +97,16 @@ def test_run_log_metrics(spark):
     got = {(r["operation"], r["outcome"]): (r["calls"], r["rows"], r["batches"])
            for r in summarize(read_run_log(spark, root)).collect()}
     assert got == {("insert", "success"): (2, 10, 1), ("lookup", "success"): (1, 3, 0), ("insert", "error"): (1, 0, 0)}
+
+
+def test_a_write_makes_one_folder_per_schema_and_a_replay_replaces_only_its_own(spark):
+    t = table(spark)
+    rows = spark.range(40).selectExpr("int(id) AS id", "'v' AS value", "concat('tenant_', id % 2) AS target_schema",
+                                      "concat('file-', id) AS load_id", "1 AS batch_no")
+    t.append(rows)
+    folders = {path.rsplit("/", 1)[0] for path in t.read().inputFiles()}
+    assert len(folders) == 2
+    t.replace(rows.where("id < 10"), "w1")
+    t.replace(rows.where("id < 6"), "w1")
+    t.replace(rows.where("id < 3"), "w2")
+    assert t.read().count() == 40 + 6 + 3

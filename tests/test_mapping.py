@@ -5,10 +5,11 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bulkframe.functions.values import code_of, enum_from_ordinal, enum_ordinal, enum_valid
-from bulkframe.operators.mapping import flat_columns, resolve_leaves
+from bulkframe.operators.mapping import complete_rows, flat_columns, resolve_leaves
 from bulkframe.plans.lookups import materialize_products
 from bulkframe.plans.products import PRIORITY_CODES, STATUS_VALUES
 
@@ -37,6 +38,26 @@ def test_default_names_accumulate_prefixes(spark):
         ("addr.geo.latitude", "addr_geo_latitude", "store"), ("tags", None, "omit")]
 
 
+def test_one_field_can_fill_several_columns(spark):
+    boxes = spark.sql("SELECT named_struct('label', 'Q9', 'kg', 2) AS r")
+    leaves = resolve_leaves(boxes.schema["r"].dataType, {"label": ["label", "search_label"]})
+    flat = boxes.select(*flat_columns("r", leaves, {"search_label": F.lower})).collect()
+    assert [r.asDict() for r in flat] == [{"label": "Q9", "search_label": "q9", "kg": 2}]
+    with pytest.raises(ValueError):
+        resolve_leaves(boxes.schema["r"].dataType, {"label": ["label", "kg"]})
+
+
+def test_omitted_columns_take_defaults_and_present_nulls_stay(spark):
+    rows = spark.createDataFrame([(1, None), (2, "x")], "n int, kind string")
+    schema = ddl(spark, "kind string, n bigint, grade int, note string, twice long")
+    full = complete_rows(rows, schema, {"kind": F.lit("plain"), "grade": F.lit(3), "twice": F.col("n") * 2})
+    assert full.columns == schema.fieldNames()
+    assert sorted(tuple(r) for r in full.drop("kind").collect()) == [(1, 3, None, 2), (2, 3, None, 4)]
+    assert {r["kind"] for r in full.collect()} == {None, "x"}
+    with pytest.raises(ValueError):
+        complete_rows(rows, schema, {"colour": F.lit("red")})
+
+
 def test_clashing_names_are_rejected(spark):
     with pytest.raises(ValueError):
         resolve_leaves(ddl(spark, "a_b string, a struct<b: string>"))
