@@ -142,12 +142,13 @@ def search_shard(ids: np.ndarray, texts: list[bytes], queries: Queries, top: Top
                            len(part) * dense.shape[1]).reshape(len(part), -1)
         bound = matrix @ highest + rare.reshape(len(part), blocks, BLOCK_ROWS).max(axis=2)
         for block in np.argsort(-bound.max(axis=0)):
-            # A hair above the bound, since sums in another order differ in their last digits.
-            open_to = np.flatnonzero(bound[:, block] * (1 + 1e-9) >= top.scores[part, -1])
+            # A hair below the last results: their scores are rounded, and sums in another order differ in their last digits.
+            bar = top.scores[part, -1] * (1 - 1e-9) - 1e-9
+            open_to = np.flatnonzero(bound[:, block] >= bar)
             here = slice(block * BLOCK_ROWS, min((block + 1) * BLOCK_ROWS, len(ids)))
             if len(open_to):
                 scores = matrix[open_to] @ dense[:, here] + rare[open_to, here]
-                reach = (scores >= top.scores[part[open_to], -1:]).any(axis=1)
+                reach = (scores >= bar[open_to, None]).any(axis=1)
                 top.add(part[open_to[reach]], np.round(scores[reach], 9), ids[here])
 
 

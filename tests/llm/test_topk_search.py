@@ -74,3 +74,11 @@ def test_growing_shares_give_the_same(spark, monkeypatch):
     shares = topk_search._shares(docs)
     assert len(shares) == 3 and sum(s.count() for s in shares) == len(rows)
     check(docs, rows, docs.where("doc_id % 10 = 0").distinct(), 5)
+
+
+def test_smallest_ids_of_many_copies_win_wherever_they_are_searched(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(90)}" for _ in range(rng.randint(3, 12))) for _ in range(24)]
+    rows = [(i, texts[i % 24]) for i in reversed(range(6000))]
+    docs = documents(spark, rows).coalesce(1)
+    check(docs, rows, docs.where("doc_id < 24"))
