@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -19,12 +21,14 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from bulkframe.session import materialize
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 ROWS_PER_CHUNK = 20_000
+LONG_SPACE = 500_000
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -50,6 +54,23 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def text_encoder(path: str) -> Callable[[str], list[int]]:
+    """A function that gives a text the ids that ``tokenizers`` gives it.
+
+    tiktoken finds the same ids several times as fast, but fails on a run of a million white-space
+    characters, so texts with very long runs go to ``tokenizers``.
+    """
+    exact, fast = Tokenizer.from_file(path), load_tokenizer(path)
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_SPACE and any(m.end() - m.start() >= LONG_SPACE for m in re.finditer(r"\s+", text)):
+            return exact.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
+
+
 def piece_lengths(n_ids: int, capacity: int) -> list[int]:
     """Lengths of a document's pieces: full ones after a first one that may be shorter."""
     first = (n_ids - 1) % capacity + 1
@@ -60,7 +81,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_T
     """``doc_id, piece, start, length, ids_crc32``: documents as ids, cut where they exceed a sequence."""
     @F.pandas_udf("array<struct<start:bigint,length:bigint,ids_crc32:bigint>>")
     def pieces(texts: pd.Series) -> pd.Series:
-        encode = load_tokenizer(tokenizer).encode_ordinary
+        encode = text_encoder(tokenizer)
 
         def cut(text: str | None) -> list[dict]:
             ids = np.array([*encode(text or ""), END_ID], "<u4")

@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from bulkframe.llm.packing import default_tokenizer, load_tokenizer, pack_documents, plan_sequences
+from bulkframe.llm.packing import default_tokenizer, load_tokenizer, pack_documents, plan_sequences, tokenized_pieces
 
 from .rows import ODD_TEXTS, documents, with_clashing_names
 
@@ -46,6 +46,17 @@ def test_tokenizer_agrees_on_many_kinds_of_text():
         assert fast.encode_ordinary(text) == plain.encode(text, add_special_tokens=False).ids
 
 
+def check_ids(spark, texts):
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    got = tokenized_pieces(documents(spark, list(enumerate(texts))), default_tokenizer(), 1 << 30).collect()
+    ids = [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert sorted((r.doc_id, r.length, r.ids_crc32) for r in got) == [(i, len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for i, x in enumerate(ids)]
+
+
+def test_very_long_white_space(spark):
+    check_ids(spark, ["a" + " " * 1_500_000 + "b", "\n" * 1_500_000, "word " * 200_000])
+
+
 def test_plans_place_every_piece_once():
     rng = random.Random(3)
     for capacity, most in ((10, 10), (64, 40), (1024, 1024)):
