@@ -42,7 +42,7 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     """Read a byte-level BPE file whose ids follow the order of its merges.
 
     Such a file writes each byte as one printable character: printable ones as themselves, the
-    others as the characters from code 256 on. Special tokens' names in a text are ordinary text.
+    others as the characters from code 256 on. Special tokens are left out.
     """
     with open(path, encoding="utf-8") as f:
         content = json.load(f)
@@ -59,12 +59,15 @@ def text_encoder(path: str) -> Callable[[str], list[int]]:
     """A function that gives a text the ids that ``tokenizers`` gives it.
 
     tiktoken finds the same ids several times as fast, but fails on a run of a million white-space
-    characters, so texts with very long runs go to ``tokenizers``.
+    characters and is not told the special tokens. So texts with very long runs or with a special
+    token's name go to ``tokenizers``.
     """
     exact, fast = Tokenizer.from_file(path), load_tokenizer(path)
+    special = [t.content for t in exact.get_added_tokens_decoder().values()]
 
     def encode(text: str) -> list[int]:
-        if len(text) >= LONG_SPACE and any(m.end() - m.start() >= LONG_SPACE for m in re.finditer(r"\s+", text)):
+        long_space = len(text) >= LONG_SPACE and any(m.end() - m.start() >= LONG_SPACE for m in re.finditer(r"\s+", text))
+        if long_space or any(name in text for name in special):
             return exact.encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
 

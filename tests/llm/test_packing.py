@@ -57,6 +57,10 @@ def test_very_long_white_space(spark):
     check_ids(spark, ["a" + " " * 1_500_000 + "b", "\n" * 1_500_000, "word " * 200_000])
 
 
+def test_special_tokens_in_texts(spark):
+    check_ids(spark, ["one <|endoftext|> two", "<|endoftext|><|endoftext|>", "\n<|endoftext|", "<|endoftext|>" + " it's" * 3000])
+
+
 def test_plans_place_every_piece_once():
     rng = random.Random(3)
     for capacity, most in ((10, 10), (64, 40), (1024, 1024)):
