@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bulkframe.llm.dropping import text_digest, without_rows
+
 SALTS = 16
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -31,19 +33,11 @@ def _id_of(rank: Column) -> Column:
     return F.when(behind > 0, (F.expr(_TOP) - behind).cast("bigint"))
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     salts: int = SALTS) -> DataFrame:
-    """Return ``doc_id, keep_id, group_size, kept, text_sha256`` for every row of ``docs``.
-
-    ``id_col`` must be an integer column. A null text counts as empty, and all empty texts are one
-    group. The row with the most characters stays, then the smallest id; a null id loses every
-    tie. Rows that repeat both id and text are the same document: each counts in ``group_size``
-    and all get the same answer. Other columns of ``docs`` are ignored, whatever their names.
-    An empty table gives an empty result.
-    """
+def _decisions(docs: DataFrame, id_col: str, text_col: str, salts: int = SALTS) -> DataFrame:
+    """The columns of ``exact_duplicates`` and ``text_digest``, a digest of the text with its white space."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text"))
-            .select("doc_id", _rank(F.col("text"), F.col("doc_id")).alias("rank"),
+            .select("doc_id", _rank(F.col("text"), F.col("doc_id")).alias("rank"), text_digest(F.col("text")).alias("text_digest"),
                     F.regexp_replace("text", WHITE_SPACE, "").alias("content"))
             .withColumn("digest", F.sha2("content", 256)))
     salted = (rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
@@ -59,17 +53,28 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .select("digest", "best",
                       F.when(F.col("contents") > 1, F.raise_error(F.lit("different texts share a digest")).cast("bigint"))
                       .otherwise(F.col("group_size")).alias("group_size")))
-    members = rows.select("doc_id", "rank", "digest")
+    members = rows.select("doc_id", "rank", "digest", "text_digest")
     return members.join(groups, "digest").select(
         "doc_id", _id_of(F.col("best")).alias("keep_id"), "group_size",
-        (F.col("rank") == F.col("best")).alias("kept"), F.col("digest").alias("text_sha256"))
+        (F.col("rank") == F.col("best")).alias("kept"), F.col("digest").alias("text_sha256"), "text_digest")
+
+
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     salts: int = SALTS) -> DataFrame:
+    """Return ``doc_id, keep_id, group_size, kept, text_sha256`` for every row of ``docs``.
+
+    ``id_col`` must be an integer column. A null text counts as empty, and all empty texts are one
+    group. The row with the most characters stays, then the smallest id; a null id loses every
+    tie. Rows that repeat both id and text are the same document: each counts in ``group_size``
+    and all get the same answer. Other columns of ``docs`` are ignored, whatever their names.
+    An empty table gives an empty result.
+    """
+    return _decisions(docs, id_col, text_col, salts).drop("text_digest")
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that ``exact_duplicates`` drops; columns stay as they are."""
-    dropped = (exact_duplicates(docs, id_col, text_col).where(~F.col("kept"))
-               .select(F.col("doc_id").alias("_dropped_id")))
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_dropped_id")), "left_anti")
+    return without_rows(docs, _decisions(docs, id_col, text_col).where(~F.col("kept")), id_col, text_col)
 
 
 def exact_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkframe.llm.components import component_roots
+from bulkframe.llm.dropping import text_digest, without_rows
 from bulkframe.session import materialize
 
 SHINGLE_WORDS = 3
@@ -119,6 +120,20 @@ def wildcard_keys(bits: Column, distance: int) -> Column:
     return F.array(*keys)
 
 
+def _with_components(prints: DataFrame, distance: int) -> DataFrame:
+    """Add ``component_id`` to written rows of ``doc_id`` and ``print``; other columns stay."""
+    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    keyed = distinct.select("print", F.explode(wildcard_keys(F.col("print"), distance)).alias("key"))
+    links = (keyed.repartition("key").sortWithinPartitions("key", "print")
+             .mapInPandas(_linker(distance), "u bigint, v bigint"))
+    roots = component_roots(links)
+    placed = (distinct.join(roots, distinct["print"] == roots["node"], "left")
+              .select("print", "first_id", F.coalesce("root", "print").alias("root")))
+    smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    answers = placed.join(smallest, "root").select("print", "component_id")
+    return prints.join(answers, "print")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """Return ``doc_id, print, component_id`` for every row of ``docs``.
@@ -133,24 +148,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         raise ValueError("distance must be from 2 to 6")
     prints = materialize(docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
                                      fingerprint(F.col(text_col), words).alias("print")), "fingerprints")
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    keyed = distinct.select("print", F.explode(wildcard_keys(F.col("print"), distance)).alias("key"))
-    links = (keyed.repartition("key").sortWithinPartitions("key", "print")
-             .mapInPandas(_linker(distance), "u bigint, v bigint"))
-    roots = component_roots(links)
-    placed = (distinct.join(roots, distinct["print"] == roots["node"], "left")
-              .select("print", "first_id", F.coalesce("root", "print").alias("root")))
-    smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    answers = placed.join(smallest, "root").select("print", "component_id")
-    return prints.join(answers, "print").select("doc_id", "print", "component_id")
+    return _with_components(prints, distance).select("doc_id", "print", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the document of smallest id of each near-duplicate group; columns stay."""
-    dropped = (near_duplicate_groups(docs, id_col, text_col)
-               .where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-               .select(F.col("doc_id").alias("_dropped_id")))
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_dropped_id")), "left_anti")
+    prints = materialize(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), fingerprint(F.col(text_col), SHINGLE_WORDS).alias("print"),
+                                     text_digest(F.col(text_col)).alias("text_digest")), "fingerprints")
+    dropped = _with_components(prints, MAX_DISTANCE).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return without_rows(docs, dropped, id_col, text_col)
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -44,5 +44,11 @@ def test_large_group_and_dropping(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 5000]
 
 
+def test_only_the_copy_is_dropped_where_ids_are_missing_or_repeated(spark):
+    rows = [(1, "a copy"), (None, "a copy"), (None, "unique"), (None, None), (2, "a copy"), (2, "other"), (3, "a  copy")]
+    kept = drop_exact_duplicates(with_clashing_names(documents(spark, rows))).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, "unique"), (None, None), (2, "other"), (3, "a  copy")}
+
+
 def test_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0

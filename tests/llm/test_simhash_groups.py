@@ -64,6 +64,12 @@ def test_edited_texts(spark):
     assert kept.count() == len({r.component_id for r in near_duplicate_groups(docs).collect()})
 
 
+def test_only_the_copy_is_dropped_where_ids_are_missing_or_repeated(spark):
+    rows = [(1, "one text of some words"), (None, "one text of some words"), (None, "quite another text"), (2, "one text of  some words"), (2, "a third text, unlike both")]
+    kept = drop_near_duplicates(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {rows[0], rows[2], rows[4]}
+
+
 @pytest.mark.parametrize("distance", [2, 3, 5])
 def test_linked_prints_share_a_key(spark, distance):
     rng = random.Random(distance)
