@@ -26,8 +26,10 @@ log = logging.getLogger(__name__)
 # The fields of one product record in a COPY file, in order, with their stored types.
 PRODUCT_FIELDS = [C.CopyField(f, P.STORE_SCHEMA[f].dataType, uuid=(f == "id")) for f in P.COPY_FIELDS]
 LOADED_COLUMNS = ["file_name", "record_no", "target_schema", *P.COPY_FIELDS]
-# Columns an imported file row must not leave NULL.
-FILE_NOT_NULL = ["category", "name", "status", "price"]
+# Columns an imported file row must not leave NULL: all that the store declares NOT NULL and a file holds.
+FILE_NOT_NULL = ["id", "sku", "category", "name", "price", "status", "updated_at"]
+# What the store puts into a column that files leave out, where that isn't NULL.
+DEFAULT_CURRENCY = "EUR"
 # Why a file import fails, in the order the first applicable reason is reported.
 FILE_REASONS = ["quarantine", "route", "not_null", "check", "type", "unique", "foreign_key"]
 
@@ -155,7 +157,7 @@ def import_copy_files(spark: SparkSession, data_dir: str, store_root: str | None
 
     good = result.where(F.col("outcome") == "success").select("file_name")
     table.append(complete_rows(rows.join(good, "file_name", "left_semi"), P.STORE_SCHEMA,
-                               {"load_id": F.col("file_name"), "batch_no": F.lit(1)}))
+                               {"load_id": F.col("file_name"), "batch_no": F.lit(1), "currency": F.lit(DEFAULT_CURRENCY)}))
     now = dt.datetime.now(dt.timezone.utc)
     calls = result.select(
         F.xxhash64("file_name", F.lit(uuid.uuid4().hex)).alias("call_id"), F.lit("insert").alias("operation"), "outcome", "target_schema",

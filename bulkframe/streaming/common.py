@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,6 +73,20 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the stream that ``checkpoint`` belongs to, drawn when the stream first starts.
+
+    It is kept in the checkpoint, so that a restart goes on under it. A stream that starts anew gets
+    another one, even where an earlier stream's checkpoint had the same path.
+    """
+    path = f"{checkpoint.rstrip('/')}/bulkframe-stream-id"
+    if path_exists(spark, path):
+        return spark.read.text(path).first()[0]
+    drawn = uuid.uuid4().hex[:16]
+    spark.createDataFrame([(drawn,)], "value string").coalesce(1).write.text(path)
+    return drawn
+
+
 def stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
     base = work_dir(spark, label)
     return f"{base}/output", f"{base}/checkpoint"

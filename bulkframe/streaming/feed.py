@@ -9,8 +9,6 @@ every other record to a quarantine with the first rule it broke.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +22,7 @@ from bulkframe.plans.loads import store_table, stored_rows
 from bulkframe.session import materialize
 from bulkframe.sources.store import PartitionedTable
 from bulkframe.sources.tables import read_table
-from bulkframe.streaming.common import read_batches, run_to_end, stream_dirs, table_stream, use_disk_state, write_batch
+from bulkframe.streaming.common import read_batches, run_to_end, stream_dirs, stream_id, table_stream, use_disk_state, write_batch
 
 OUTPUT_SCHEMA = T.StructType([T.StructField("feed_seq", T.LongType())] + [
     f for f in P.STORE_SCHEMA.fields if f.name not in ("load_id", "batch_no")])
@@ -42,13 +40,13 @@ def _keys(rows: DataFrame) -> DataFrame:
 
 
 def import_micro_batch(spark: SparkSession, data_dir: str, batch: DataFrame, route: str, schema: str,
-                       table: PartitionedTable, output: str, quarantine: str, stream_id: str, batch_id: int) -> None:
+                       table: PartitionedTable, output: str, quarantine: str, own_id: str, batch_id: int) -> None:
     """Load one micro-batch of distinct feed messages for ``route``.
 
-    ``stream_id`` tells streams that share a store apart: a replayed batch replaces its own rows
+    ``own_id`` tells streams that share a store apart: a replayed batch replaces its own rows
     and no other stream's.
     """
-    load_id = f"stream-{stream_id}-{batch_id}"
+    load_id = f"stream-{own_id}-{batch_id}"
     mine = materialize(batch.where(F.col("route") == F.lit(route)).select("feed_seq", "record"), "feed-batch")
     rec = F.col("record")
     mapped = P.mapped_columns(mine)
@@ -96,7 +94,7 @@ def import_micro_batch(spark: SparkSession, data_dir: str, batch: DataFrame, rou
             .when(F.coalesce("_bf_fk", F.lit(False)), F.lit("foreign_key")))
     decided = materialize(judged.withColumn("_bf_rule", rule), "feed-batch-decided")
 
-    fresh = generated_uuid(F.lit(stream_id), F.lit(route), F.col("feed_seq"))
+    fresh = generated_uuid(F.lit(own_id), F.lit(route), F.col("feed_seq"))
     appended = decided.where(F.col("_bf_rule").isNull()).select(
         "feed_seq", *[F.coalesce(F.col("id"), fresh).alias("id") if c == "id" else
                       F.lit(schema).alias(c) if c == "target_schema" else F.col(c)
@@ -116,11 +114,10 @@ def start_feed_import(spark: SparkSession, data_dir: str, feed: DataFrame, route
     use_disk_state(spark)
     distinct = feed.where(F.col("route") == F.lit(route)).dropDuplicates(["feed_seq"])
 
-    # A restart keeps its checkpoint folder, and so its id.
-    stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    own_id = stream_id(spark, checkpoint)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        import_micro_batch(spark, data_dir, batch, route, schema, table, output, quarantine, stream_id, batch_id)
+        import_micro_batch(spark, data_dir, batch, route, schema, table, output, quarantine, own_id, batch_id)
 
     writer = distinct.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

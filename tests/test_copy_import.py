@@ -37,7 +37,7 @@ def replay(spark, folder):
         checks = [
             ("quarantine", name in quarantined),
             ("route", schema not in enabled),
-            ("not_null", any(r[c] is None for r in mine for c in ("category", "name", "status", "price"))),
+            ("not_null", any(r[c] is None for r in mine for c in ("id", "sku", "category", "name", "price", "status", "updated_at"))),
             ("check", any((r["price"] is not None and r["price"] < 0) or (r["stock"] is not None and r["stock"] < 0)
                           for r in mine)),
             ("type", any(r["status"] is not None and r["status"] not in P.STATUS_VALUES for r in mine)),
@@ -86,6 +86,9 @@ def test_each_outcome_on_made_up_files(spark):
         ("f7.csv", "paused_shop", made_up_line(8, "NEW-6") + "\n"),              # disabled route
         ("f8.csv", "north_shop", ""),                                          # no records
         ("f9.csv", "Kite \"EU\"", made_up_line(9, "NEW-1") + "\n"),              # same sku, other schema
+        ("g1.csv", "north_shop", made_up_line(10, "\\N") + "\n"),               # no sku
+        ("g2.csv", "north_shop", "\\N" + made_up_line(11, "NEW-7")[36:] + "\n"),  # no id
+        ("g3.csv", "north_shop", made_up_line(12, "NEW-8")[:-20] + "\\N\n"),      # no update time
     ]
     spark.createDataFrame(
         [(n, s, c, dt.datetime(2026, 1, 1)) for n, s, c in files],
@@ -97,8 +100,10 @@ def test_each_outcome_on_made_up_files(spark):
     assert got == {
         "f1.csv": ("success", 2, None), "f2.csv": ("error", 0, "unique"), "f3.csv": ("error", 0, "foreign_key"),
         "f4.csv": ("error", 0, "check"), "f5.csv": ("error", 0, "type"), "f6.csv": ("success", 1, None),
-        "f7.csv": ("error", 0, "route"), "f8.csv": ("success", 0, None), "f9.csv": ("success", 1, None)}
+        "f7.csv": ("error", 0, "route"), "f8.csv": ("success", 0, None), "f9.csv": ("success", 1, None),
+        "g1.csv": ("error", 0, "not_null"), "g2.csv": ("error", 0, "not_null"), "g3.csv": ("error", 0, "not_null")}
     assert {k: v[1:] for k, v in replay(spark, folder).items()} == got
+    assert {r["currency"] for r in store_table(spark, root).read().collect()} == {"EUR"}
     stored = sorted((r["target_schema"], r["sku"], r["load_id"]) for r in store_table(spark, root).read().collect())
     assert stored == [("Kite \"EU\"", "NEW-1", "f9.csv"), ("north_shop", "NEW-1", "f1.csv"),
                       ("north_shop", "NEW-2", "f1.csv"), ("north_shop", "NEW-3", "f6.csv")]

@@ -14,8 +14,9 @@ from bulkframe.plans.lookups import lookup_all_requests
 from bulkframe.session import work_dir
 from bulkframe.sources.tables import read_table
 from bulkframe.streaming import common
+from bulkframe.streaming.common import stream_id
 from bulkframe.streaming.copy_files import LOADED_SCHEMA, copy_csv_stream_load, start_copy_file_load
-from bulkframe.streaming.feed import OUTPUT_SCHEMA, QUARANTINE_SCHEMA, import_products_stream, start_feed_import
+from bulkframe.streaming.feed import OUTPUT_SCHEMA, QUARANTINE_SCHEMA, import_micro_batch, import_products_stream, start_feed_import
 from bulkframe.streaming.lookups import LookupAnswers, lookup_stream, start_lookup_answers
 from bulkframe.streaming.metrics import METRICS_SCHEMA, bulk_call_metrics_stream, start_call_metrics
 from tests.conftest import TABLES, data_dir, spark_rows
@@ -197,3 +198,23 @@ def test_two_feed_streams_share_a_store(spark):
         total += common.read_batches(spark, f"{out}/appended", OUTPUT_SCHEMA).count()
         assert table.read().count() == total
     assert table.read().select("id").distinct().count() == total
+
+
+def test_a_new_stream_at_an_old_checkpoint_path_keeps_stored_rows(spark):
+    d = data_dir("sf0.001")
+    root = work_dir(spark, "reused-path")
+    first, again = stream_id(spark, f"{root}/a"), stream_id(spark, f"{root}/a")
+    assert first == again != stream_id(spark, f"{root}/b")
+    table = store_table(spark, f"{root}/store")
+    batch = read_table(spark, d, "product_feed").dropDuplicates(["feed_seq"])
+    halves = [batch.where(F.col("feed_seq") % 2 == half) for half in (0, 1)]
+
+    def load(half, own_id):
+        import_micro_batch(spark, d, halves[half], "north-shop", "north_shop", table, f"{root}/out-{own_id}", f"{root}/bad-{own_id}", own_id, 0)
+        return table.read().count()
+
+    one = load(0, first)
+    both = load(1, stream_id(spark, f"{root}/b"))
+    assert 0 < one < both
+    # A replayed batch replaces its own rows only.
+    assert load(0, first) == both
