@@ -16,10 +16,13 @@ from bulkframe.operators.mapping import complete_rows
 from bulkframe.operators.runlog import RUN_LOG_SCHEMA, default_log_root
 from bulkframe.operators.skew import keyed_join
 from bulkframe.plans import products as P
+from bulkframe.plans.exports import copy_lines, write_copy_files
 from bulkframe.plans.loads import store_table, stored_rows
 from bulkframe.session import materialize, work_dir
 from bulkframe.sources import copy_csv as C
+from bulkframe.sources.copy_ranges import parse_large_files
 from bulkframe.sources.tables import read_table
+from bulkframe.spec import BulkError
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +61,21 @@ def load_copy_csv_files(spark: SparkSession, data_dir: str, output: str | None =
     return spark.read.schema(rows.schema).parquet(f"{output}/rows").select(*LOADED_COLUMNS)
 
 
+def restore_exported_products(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Export the store as one large COPY file for each schema and partition, and load the files back.
+
+    A restore reads such files in byte ranges over many tasks, wherever their quoted line breaks lie. Returns
+    the restored rows in COPY field order; a file that doesn't parse whole fails the job.
+    """
+    path = path or work_dir(spark, "copy-backup")
+    write_copy_files(copy_lines(read_table(spark, data_dir, "product_store")), path, max_lines=0)
+    rows, bad = parse_large_files(spark, path, PRODUCT_FIELDS)
+    first = bad.first()
+    if first is not None:
+        raise BulkError(f"record {first['record_no']} of an exported file does not load", position=first["record_no"], rule=first["reason"])
+    return rows.select("target_schema", *P.COPY_FIELDS)
+
+
 def copy_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """COPY files that fail to parse or convert, with the first bad record and the reason."""
     return C.quarantined_files(parsed_copy_files(spark, data_dir))
