@@ -76,6 +76,41 @@ def batch_number(position: Column | str, batch_size: int) -> Column:
     return (F.floor((p - 1) / F.lit(batch_size)) + 1).cast("bigint")
 
 
+def batch_starts(keys: DataFrame, order_by: str, partition_by: list[str], batch_size: int) -> DataFrame:
+    """``(*partition_by, batch_no, first)``: the ``order_by`` value that each batch of a group starts with.
+
+    Only the group and the order column are sorted. ``order_by`` must be an integer.
+    """
+    numbered = with_positions(keys.select(*partition_by, order_by), [order_by], partition_by, position="_bf_pos")
+    starts = numbered.where((F.col("_bf_pos") - 1) % batch_size == 0)
+    return materialize(starts.select(*partition_by, batch_number("_bf_pos", batch_size).alias("batch_no"),
+                                     F.col(order_by).cast("bigint").alias("first")), "batch-starts")
+
+
+def with_batches(rows: DataFrame, starts: DataFrame, order_by: str, partition_by: list[str]) -> DataFrame:
+    """Add ``batch_no`` to rows by looking up which batch of :func:`batch_starts` their order falls in.
+
+    Rows are neither sorted nor, while the batches are few enough to broadcast, shuffled. Each group's order
+    is cut into about as many cells of equal width as it has batches, so that the lookup is a join on the
+    cell. Copies with equal order all take the last batch that one of them is in.
+    """
+    few = starts.count() <= MAX_BROADCAST_RUNS
+    small = F.broadcast if few else (lambda df: df)
+    following = starts.select(*partition_by, (F.col("batch_no") - 1).alias("batch_no"), F.col("first").alias("_bf_next"))
+    spans = starts.groupBy(*partition_by).agg(F.min("first").alias("_bf_low"), F.max("first").alias("_bf_high"), F.count(F.lit(1)).alias("_bf_n"))
+    spans = spans.withColumn("_bf_width", F.expr("(_bf_high - _bf_low) div _bf_n + 1")).drop("_bf_n")
+    last = F.coalesce(F.col("_bf_next") - 1, F.col("_bf_high"))
+    cells = (starts.withColumnRenamed("first", "_bf_first").join(following, [*partition_by, "batch_no"], "left").join(spans, partition_by)
+             .where(last >= F.col("_bf_first")).withColumn("_bf_last", last)
+             .select(*partition_by, "batch_no", "_bf_first", "_bf_next", F.explode(F.expr(
+                 "sequence((_bf_first - _bf_low) div _bf_width, (_bf_last - _bf_low) div _bf_width)")).alias("_bf_cell")))
+    order = F.col(order_by)
+    placed = rows.join(small(spans), partition_by).withColumn("_bf_seen", F.least(order, "_bf_high")).withColumn(
+        "_bf_cell", F.expr("(_bf_seen - _bf_low) div _bf_width"))
+    hit = (F.col("_bf_first") <= order) & (F.col("_bf_next").isNull() | (order < F.col("_bf_next")))
+    return placed.join(small(cells), [*partition_by, "_bf_cell"]).where(hit).select(*[F.col(f"`{c}`") for c in rows.columns], "batch_no")
+
+
 def batch_ranges(counts: DataFrame, rows_col: str, batch_size: int, keys: list[str]) -> DataFrame:
     """Expand per-group row counts into consecutive batches of at most ``batch_size`` rows.
 

@@ -12,13 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bulkframe.functions.values import generated_uuid
-from bulkframe.operators.load import bulk_insert, write_counted
+from bulkframe.operators.load import write_counted
 from bulkframe.operators.lookup import bulk_lookup
-from bulkframe.operators.positions import batch_number, with_positions
+from bulkframe.operators.positions import batch_number, batch_starts, with_batches, with_positions
 from bulkframe.operators.runlog import CallTimer
 from bulkframe.plans import products as P
-from bulkframe.session import work_dir
+from bulkframe.session import materialize, work_dir
 from bulkframe.sources.store import PartitionedTable
 from bulkframe.sources.tables import read_table
 from bulkframe.spec import BulkError, TableName, WriteResult
@@ -96,9 +95,35 @@ def entry_load_then_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return bulk_lookup(copied, keys, ["sku"], unique_target_key=True)
 
 
+def routed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows of enabled routes with their target schema.
+
+    The files are listed once, so the rows that a load checks are the rows it writes.
+    """
+    feed = read_table(spark, data_dir, "product_feed")
+    return feed.join(P.enabled_routes(spark, data_dir), "route").select("route", "target_schema", "feed_seq", "record")
+
+
+def stored_keys(spark: SparkSession, data_dir: str, table: PartitionedTable, schema: str | None = None) -> DataFrame:
+    """The skus and ids stored under each schema, or under one."""
+    stored = stored_rows(spark, data_dir, table).select("target_schema", "sku", "id")
+    return P.unique_keys(stored if schema is None else stored.where(F.col("target_schema") == F.lit(schema)), "target_schema")
+
+
+def store_records(placed: DataFrame, load_id: str) -> DataFrame:
+    """Store rows of the feed records in ``placed``, which has their ``batch_no``; missing ids are generated."""
+    values = P.mapped_columns(placed)
+    values["id"] = F.coalesce(values["id"], F.uuid())
+    values |= {"target_schema": F.col("target_schema"), "load_id": F.lit(load_id), "batch_no": F.col("batch_no").cast("int")}
+    return placed.select(*[values[c].alias(c) for c in P.STORE_COLUMNS])
+
+
 def import_feed(spark: SparkSession, data_dir: str, route: str, batch_size: int, load_id: str | None,
                 store_root: str | None, mode: str):
-    """Load one route's feed into its schema; returns (target_schema, outcome, result, error)."""
+    """Load one route's feed into its schema; returns (target_schema, outcome, result, error).
+
+    ``atomic``: one bad record and nothing is written. ``per_batch``: the batches before its own are.
+    """
     table = store_table(spark, store_root)
     load_id = load_id or new_load_id()
     found = P.route_rows(spark, data_dir, route)
@@ -109,24 +134,31 @@ def import_feed(spark: SparkSession, data_dir: str, route: str, batch_size: int,
     except BulkError as err:
         timer.record("error")
         return known, "error", None, err
-    stats: dict = {}
-    positioned = P.positioned_feed(spark, data_dir, route, stats=stats, route_checked=True)
-    rows = P.map_rows(positioned, batch_size)
-    existing = stored_rows(spark, data_dir, table).where(F.col("target_schema") == F.lit(schema))
-    violations = P.feed_violations(spark, data_dir, positioned, rows, stored=existing)
-    fresh_id = generated_uuid(F.lit(uuid.uuid4().hex), F.col("route"), F.col("position"))  # random, but fixed for this load
-    stamped = rows.select(
-        *[F.coalesce(F.col("id"), fresh_id).alias("id") if c == "id" else
-          F.lit(load_id).alias(c) if c == "load_id" else
-          F.col("batch_no").cast("int").alias(c) if c == "batch_no" else F.col(c)
-          for c in P.STORE_COLUMNS])
-    try:
-        result = bulk_insert(table, stamped, violations, batch_size=batch_size, mode=mode,
-                             positioned=stats["rows"])
-    except BulkError as err:
-        partial = getattr(err, "result", None)
+    feed = routed_feed(spark, data_dir).where(F.col("route") == F.lit(route))
+    outcome = P.route_outcomes(spark, data_dir, feed, stored_keys(spark, data_dir, table, schema)).first()
+    records, bad, error = outcome["records"] if outcome else 0, outcome and outcome["first_bad"], None
+    kept = records
+    if bad:
+        position = feed.where(F.col("feed_seq") < bad["feed_seq"]).count() + bad["copies"] + 1
+        batch = (position - 1) // batch_size + 1
+        error = BulkError(f"load rejected at position {position} (batch {batch})", position=position, batch=batch)
+        kept = 0 if mode == "atomic" else (batch - 1) * batch_size
+    result = None
+    if kept:
+        starts = batch_starts(feed, "feed_seq", ["route"], batch_size)
+        placed = with_batches(feed, starts, "feed_seq", ["route"])
+        if bad:
+            placed = placed.where(F.col("batch_no") < batch)
+            if bad["copies"] and position == kept + 1:
+                # The bad record opens a batch and is a copy of the record that ends the batch before it.
+                last = feed.where(F.col("feed_seq") == bad["feed_seq"]).limit(1)
+                placed = placed.unionByName(last.withColumn("batch_no", F.lit(batch - 1).cast("bigint")))
+        result = write_counted(table, store_records(placed, load_id), kept, -(-kept // batch_size))
+    elif not bad or mode == "per_batch":
+        result = WriteResult(0, 0)
+    if error:
         timer.record("error")
-        return schema, "error", partial, err
+        return schema, "error", result, error
     timer.record("success", rows=result.affected_rows, batches=result.batches)
     return schema, "success", result, None
 
@@ -181,22 +213,14 @@ def import_products_all_routes(spark: SparkSession, data_dir: str, batch_size: i
     if status.where(~F.coalesce(F.col("enabled"), F.lit(False))).limit(1).count():
         timer.record("error")
         return report("error")
-    stats: dict = {}
-    positioned = P.positioned_feed(spark, data_dir, stats=stats)
-    rows = P.map_rows(positioned, batch_size)
-    existing = stored_rows(spark, data_dir, table)
-    violations = P.feed_violations(spark, data_dir, positioned, rows, stored=existing)
-    fresh_id = generated_uuid(F.lit(uuid.uuid4().hex), F.col("route"), F.col("position"))  # random, but fixed for this load
-    stamped = rows.select(
-        "route", *[F.coalesce(F.col("id"), fresh_id).alias("id") if c == "id" else
-                   F.lit(load_id).alias(c) if c == "load_id" else
-                   F.col("batch_no").cast("int").alias(c) if c == "batch_no" else F.col(c)
-                   for c in P.STORE_COLUMNS])
-    try:
-        result = bulk_insert(table, stamped, violations, batch_size=batch_size, mode="atomic", groups=("route",))
-    except BulkError:
+    routed = routed_feed(spark, data_dir)
+    outcomes = materialize(P.route_outcomes(spark, data_dir, routed, stored_keys(spark, data_dir, table)), "route-outcomes")
+    if outcomes.where(F.col("first_bad").isNotNull()).limit(1).count():
         timer.record("error")
         return report("error")
-    per_route = stamped.groupBy("route").agg(F.count(F.lit(1)).alias("written"))
-    timer.record("success", rows=result.affected_rows, batches=result.batches)
-    return report("success", per_route)
+    totals = outcomes.agg(F.sum("records").alias("rows"), F.sum(F.ceil(F.col("records") / batch_size)).alias("batches")).first()
+    if totals["rows"]:
+        placed = with_batches(routed, batch_starts(routed, "feed_seq", ["route"], batch_size), "feed_seq", ["route"])
+        write_counted(table, store_records(placed, load_id), totals["rows"], totals["batches"])
+    timer.record("success", rows=totals["rows"] or 0, batches=totals["batches"] or 0)
+    return report("success", outcomes.select("route", F.col("records").alias("written")))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,8 @@ from bulkframe.functions.values import code_of, enum_valid, is_uuid
 from bulkframe.operators import checks
 from bulkframe.operators.mapping import flat_values, resolve_leaves
 from bulkframe.operators.positions import batch_number, with_positions
+from bulkframe.operators.skew import keyed_join
+from bulkframe.session import materialize
 from bulkframe.sources.tables import read_table
 from bulkframe.spec import BulkError
 
@@ -190,6 +192,69 @@ ALL_RULES = ("null_record", "mixed_ids", "type", "not_null", "check", "unique",
 ROW_RULES = ("null_record", "type", "not_null", "check")
 
 
+def record_rules(feed: DataFrame) -> list:
+    """The rules that each feed record must keep on its own, as ``(failed, column, rule, sqlstate)``."""
+    record = F.col("record")
+    valid = {
+        "id": (record.getField("id"), is_uuid(record.getField("id"))),
+        "status": (record.getField("status"), enum_valid(record.getField("status"), STATUS_VALUES)),
+        "priority": (record.getField("priority"), enum_valid(record.getField("priority"), list(PRIORITY_CODES))),
+    }
+    mapped = mapped_columns(feed)
+    per_record = checks.type_rules(valid) + [
+        (mapped[c].isNull(), c, "not_null", checks.NOT_NULL) for c in FEED_NOT_NULL] + [
+        (mapped["price"] < 0, "price", "check", checks.CHECK),
+        (mapped["stock"] < 0, "stock", "check", checks.CHECK)]
+    return [(record.isNull(), None, "null_record", None),
+            *((record.isNotNull() & failed, column, rule, state) for failed, column, rule, state in per_record)]
+
+
+def unique_keys(rows: DataFrame, group: str, *carried: str) -> DataFrame:
+    """``group, *carried, kind, key``: the non-NULL sku and lower-cased id of each row, which must not repeat in the group."""
+    kinds = F.array(F.struct(F.lit("sku").alias("kind"), F.col("sku").alias("key")),
+                    F.struct(F.lit("id").alias("kind"), F.lower("id").alias("key")))
+    return rows.select(group, *carried, F.explode(kinds).alias("_bf_key")).select(group, *carried, "_bf_key.*").where(F.col("key").isNotNull())
+
+
+def route_outcomes(spark: SparkSession, data_dir: str, feed: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """``route, records, first_bad`` for each route of a feed, without numbering or sorting its records.
+
+    ``feed`` has ``route, target_schema, feed_seq, record``; ``stored_keys`` are the :func:`unique_keys` per
+    ``target_schema`` of the rows already stored. ``first_bad`` is NULL, or the first record that breaks a
+    rule as a struct ``feed_seq, copies``: ``copies`` is 1 if a copy of the same message before it broke none.
+    """
+    def first(seq) -> Column:
+        return F.min(F.when(seq.isNotNull(), F.struct(seq.alias("feed_seq"), F.lit(0).alias("copies")))).alias("first_bad")
+
+    seq, record = F.col("feed_seq"), F.col("record")
+    broken = reduce(lambda any_so_far, rule: any_so_far | F.coalesce(rule[0], F.lit(False)), record_rules(feed), F.lit(False))
+    counts = feed.groupBy("route").agg(
+        F.count(F.lit(1)).alias("records"), F.min(F.when(broken, seq)).alias("broken"),
+        F.min(F.when(record.isNotNull() & record["id"].isNull(), seq)).alias("generated"),
+        F.min(F.when(record["id"].isNotNull(), seq)).alias("assigned"))
+    # Of the records with and without an id, those that start later break the policy that the first one sets.
+    mixed = F.when(F.col("generated").isNotNull() & F.col("assigned").isNotNull(), F.greatest("generated", "assigned"))
+    counts = materialize(counts.select("route", "records", F.least("broken", mixed).alias("bad")), "route-counts")
+
+    values = mapped_columns(feed)
+    rows = feed.where(record.isNotNull()).select("route", "target_schema", "feed_seq", *[values[c].alias(c) for c in ("sku", "id", "maker_id")])
+    keys = unique_keys(rows, "target_schema", "route", "feed_seq")
+    key = ["target_schema", "kind", "key"]
+    held = keys.groupBy("route", *key).agg(F.count(F.lit(1)).alias("n"), F.min("feed_seq").alias("first_seq"))
+    taken = held.join(stored_keys.select(*key, F.lit(True).alias("stored")), key, "left").where(F.col("stored") | (F.col("n") > 1))
+    taken = materialize(taken, "taken-keys")
+    again = keys.join(taken.where("n > 1").select("route", *key, "first_seq"), ["route", *key])
+    again = again.withColumn("rank", F.row_number().over(Window.partitionBy("route", *key).orderBy("feed_seq"))).where("rank = 2")
+    repeated = again.groupBy("route").agg(F.min(F.struct("feed_seq", F.expr("int(feed_seq = first_seq)").alias("copies"))).alias("first_bad"))
+
+    makers = read_table(spark, data_dir, "makers").select("maker_id").distinct()
+    dangling = keyed_join(rows.where(F.col("maker_id").isNotNull()).select("route", "feed_seq", "maker_id"), makers, ["maker_id"], "left_anti")
+    found = (counts.groupBy("route").agg(first(F.col("bad"))).unionByName(repeated)
+             .unionByName(taken.where("stored").groupBy("route").agg(first(F.col("first_seq"))))
+             .unionByName(dangling.groupBy("route").agg(first(seq))))
+    return counts.select("route", "records").join(found.groupBy("route").agg(F.min("first_bad").alias("first_bad")), "route")
+
+
 def feed_violations(spark: SparkSession, data_dir: str, positioned: DataFrame, rows: DataFrame,
                     stored: DataFrame | None = None, rules=ALL_RULES) -> DataFrame:
     """Every rule a load of each route would break, by route, position, column and rule.
@@ -201,19 +266,7 @@ def feed_violations(spark: SparkSession, data_dir: str, positioned: DataFrame, r
     rules = set(rules)
     parts = []
     if rules & set(ROW_RULES):
-        record = F.col("record")
-        valid = {
-            "id": (record.getField("id"), is_uuid(record.getField("id"))),
-            "status": (record.getField("status"), enum_valid(record.getField("status"), STATUS_VALUES)),
-            "priority": (record.getField("priority"), enum_valid(record.getField("priority"), list(PRIORITY_CODES))),
-        }
-        mapped = mapped_columns(positioned)
-        per_record = checks.type_rules(valid) + [
-            (mapped[c].isNull(), c, "not_null", checks.NOT_NULL) for c in FEED_NOT_NULL] + [
-            (mapped["price"] < 0, "price", "check", checks.CHECK),
-            (mapped["stock"] < 0, "stock", "check", checks.CHECK)]
-        row_rules = [(record.isNull(), None, "null_record", None)]
-        row_rules += [(record.isNotNull() & failed, column, rule, state) for failed, column, rule, state in per_record]
+        row_rules = record_rules(positioned)
         row_rules = [r for r in row_rules if r[2] in rules]
         parts.append(checks.row_rule_violations(positioned, VIOLATION_CONTEXT, row_rules))
 
