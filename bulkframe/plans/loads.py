@@ -18,8 +18,9 @@ from bulkframe.operators.positions import batch_number, batch_starts, with_batch
 from bulkframe.operators.runlog import CallTimer
 from bulkframe.plans import products as P
 from bulkframe.session import materialize, work_dir
+from bulkframe.sources.keys import KeyTable
 from bulkframe.sources.store import PartitionedTable
-from bulkframe.sources.tables import read_table
+from bulkframe.sources.tables import read_table, table_path
 from bulkframe.spec import BulkError, TableName, WriteResult
 
 STORE_TABLE = TableName("product_store")
@@ -104,10 +105,20 @@ def routed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.join(P.enabled_routes(spark, data_dir), "route").select("route", "target_schema", "feed_seq", "record")
 
 
-def stored_keys(spark: SparkSession, data_dir: str, table: PartitionedTable, schema: str | None = None) -> DataFrame:
-    """The skus and ids stored under each schema, or under one."""
-    stored = stored_rows(spark, data_dir, table).select("target_schema", "sku", "id")
-    return P.unique_keys(stored if schema is None else stored.where(F.col("target_schema") == F.lit(schema)), "target_schema")
+def stored_keys(spark: SparkSession, data_dir: str, table: PartitionedTable, lasting: bool) -> DataFrame:
+    """The skus and ids stored under each schema.
+
+    A ``lasting`` store, which takes many loads, keeps them in a key table; a fresh one isn't worth it.
+    """
+    if not lasting:
+        return P.unique_keys(stored_rows(spark, data_dir, table).select("target_schema", "sku", "id"), "target_schema")
+    given = read_table(spark, data_dir, "product_store").select("target_schema", "sku", "id")
+    return product_keys(table).read(given, table_path(data_dir, "product_store"))
+
+
+def product_keys(table: PartitionedTable) -> KeyTable:
+    """The key table of a product store."""
+    return KeyTable(table, lambda rows: P.unique_keys(rows, "target_schema", "write_id"))
 
 
 def store_records(placed: DataFrame, load_id: str) -> DataFrame:
@@ -135,7 +146,7 @@ def import_feed(spark: SparkSession, data_dir: str, route: str, batch_size: int,
         timer.record("error")
         return known, "error", None, err
     feed = routed_feed(spark, data_dir).where(F.col("route") == F.lit(route))
-    outcome = P.route_outcomes(spark, data_dir, feed, stored_keys(spark, data_dir, table, schema)).first()
+    outcome = P.route_outcomes(spark, data_dir, feed, stored_keys(spark, data_dir, table, bool(store_root))).first()
     records, bad, error = outcome["records"] if outcome else 0, outcome and outcome["first_bad"], None
     kept = records
     if bad:
@@ -214,7 +225,7 @@ def import_products_all_routes(spark: SparkSession, data_dir: str, batch_size: i
         timer.record("error")
         return report("error")
     routed = routed_feed(spark, data_dir)
-    outcomes = materialize(P.route_outcomes(spark, data_dir, routed, stored_keys(spark, data_dir, table)), "route-outcomes")
+    outcomes = materialize(P.route_outcomes(spark, data_dir, routed, stored_keys(spark, data_dir, table, bool(store_root))), "route-outcomes")
     if outcomes.where(F.col("first_bad").isNotNull()).limit(1).count():
         timer.record("error")
         return report("error")

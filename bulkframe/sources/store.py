@@ -34,13 +34,25 @@ class PartitionedTable:
         self.schema = schema
         self.partition_columns = partition_columns
 
+    def _stored(self) -> DataFrame:
+        stored = T.StructType([*self.schema.fields, T.StructField(WRITE_COLUMN, T.StringType())])
+        if not path_exists(self.spark, self.root):
+            return self.spark.createDataFrame([], stored)
+        return self.spark.read.schema(stored).option("basePath", self.root).parquet(self.root)
+
     def read(self) -> DataFrame:
         """All stored rows in declared column order; empty when nothing was written yet."""
-        if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], self.schema)
-        stored = T.StructType([*self.schema.fields, T.StructField(WRITE_COLUMN, T.StringType())])
-        df = self.spark.read.schema(stored).option("basePath", self.root).parquet(self.root)
-        return df.select(*self.schema.fieldNames())
+        return self._stored().select(*self.schema.fieldNames())
+
+    def writes(self) -> list[str]:
+        """The ids of all writes, from the names of their folders."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([self.root, *["*"] * len(self.partition_columns), f"{WRITE_COLUMN}=*"]))
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return sorted({status.getPath().getName().removeprefix(f"{WRITE_COLUMN}=") for status in found or []})
+
+    def read_writes(self, writes: list[str]) -> DataFrame:
+        """The rows of some writes, with their ``write_id``; other folders are not read."""
+        return self._stored().where(F.col(WRITE_COLUMN).isin(writes))
 
     def append(self, df: DataFrame) -> None:
         """Append rows in one write job. A failed job publishes no files."""

@@ -66,3 +66,19 @@ def test_all_routes_load_together_and_log_batches_per_route(spark, clean):
     logged = [r for r in read_run_log(spark, log).collect() if r["operation"] == "insert"]
     assert [(r["outcome"], r["rows"], r["batches"]) for r in logged] == [
         ("success", sum(per_route.values()), sum(math.ceil(n / 3) for n in per_route.values()))]
+
+
+def test_a_copy_that_opens_a_batch_leaves_the_batch_before_it_whole(spark, clean):
+    """Made-up redelivery: the fourth record comes twice, so its copy is the first bad record, at position 5."""
+    folder, root = work_dir(spark, "copied-feed"), work_dir(spark, "copied-store")
+    feed = read_table(spark, clean, "product_feed").where("route = 'north-shop'").orderBy("feed_seq").limit(9)
+    seqs = [r[0] for r in feed.select("feed_seq").collect()]
+    feed.unionByName(feed.where(F.col("feed_seq") == seqs[3])).write.parquet(f"{folder}/product_feed.parquet")
+    for name in OTHER_TABLES:
+        read_table(spark, clean, name).write.parquet(f"{folder}/{name}.parquet")
+    got = loads.import_products_per_batch(spark, folder, batch_size=2, store_root=root).first()
+    assert tuple(got) == ("north-shop", "north_shop", "error", 4, 2, 3)
+    skus = feed.where(F.col("feed_seq").isin(seqs[:4])).select("record.sku").collect()
+    stored = loads.store_table(spark, root).read().select("sku", "batch_no").collect()
+    assert sorted(r["sku"] for r in stored) == sorted(r["sku"] for r in skus)
+    assert sorted(r["batch_no"] for r in stored) == [1, 1, 2, 2]

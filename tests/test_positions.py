@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from bulkframe.operators.positions import batch_number, batch_ranges, with_positions
+from bulkframe.operators import positions
+from bulkframe.operators.positions import batch_number, batch_ranges, batch_starts, with_batches, with_positions
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 16])
@@ -53,3 +54,13 @@ def test_batch_counts(spark, rows, size, batches):
     assert all(r["rows"] == size for r in got[:-1])
     df = spark.range(1, rows + 1).select(batch_number(F.col("id"), size).alias("b"))
     assert (df.agg(F.countDistinct("b")).collect()[0][0] or 0) == batches
+
+
+@pytest.mark.parametrize("most_broadcast", [positions.MAX_BROADCAST_RUNS, 0])
+def test_batches_found_by_range_equal_those_of_positions(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(positions, "MAX_BROADCAST_RUNS", most_broadcast)
+    # Dense, sparse and far-off sequence numbers.
+    seqs = {"a": [*range(0, 500), *range(10_000, 900_000, 7_777), 2 ** 40], "b": [-5, 3], "c": [*range(7)]}
+    rows = spark.createDataFrame([(g, k) for g, ks in seqs.items() for k in ks], "g string, k bigint").repartition(5)
+    got = {(r["g"], r["k"]): r["batch_no"] for r in with_batches(rows, batch_starts(rows, "k", ["g"], 7), "k", ["g"]).collect()}
+    assert got == {(g, k): i // 7 + 1 for g, ks in seqs.items() for i, k in enumerate(ks)}
