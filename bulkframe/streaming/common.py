@@ -66,6 +66,13 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
 
 
+def earlier_batches(spark: SparkSession, root: str, schema: str, batch_id: int) -> DataFrame:
+    """What micro-batches other than ``batch_id`` wrote under ``root``; empty when there are none."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(root).where(f"batch_id <> {batch_id}").drop("batch_id")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure."""
     query.awaitTermination()

@@ -1,7 +1,8 @@
 """The product feed loaded into one route's schema as a stream.
 
-Redelivered messages are dropped by a streaming de-duplication on feed_seq. Each micro-batch
-checks its records against the row rules and the maker reference, drops any whose sku or id
+The stream itself keeps no state. A redelivered message is recognised by its feed_seq in what earlier
+micro-batches wrote; sequence numbers grow with time, so only the files around those of a micro-batch
+are read, however long the stream has run and however late a copy comes. Each micro-batch checks its records against the row rules and the maker reference, drops any whose sku or id
 is already stored, lets the earliest feed_seq win among the rest, appends the winners to the
 store under a load id made of the stream and the batch (a replay replaces those rows), and sends
 every other record to a quarantine with the first rule it broke.
@@ -22,7 +23,7 @@ from bulkframe.plans.loads import store_table, stored_rows
 from bulkframe.session import materialize
 from bulkframe.sources.store import PartitionedTable
 from bulkframe.sources.tables import read_table
-from bulkframe.streaming.common import read_batches, run_to_end, stream_dirs, stream_id, table_stream, use_disk_state, write_batch
+from bulkframe.streaming.common import earlier_batches, read_batches, run_to_end, stream_dirs, stream_id, table_stream, write_batch
 
 OUTPUT_SCHEMA = T.StructType([T.StructField("feed_seq", T.LongType())] + [
     f for f in P.STORE_SCHEMA.fields if f.name not in ("load_id", "batch_no")])
@@ -41,13 +42,19 @@ def _keys(rows: DataFrame) -> DataFrame:
 
 def import_micro_batch(spark: SparkSession, data_dir: str, batch: DataFrame, route: str, schema: str,
                        table: PartitionedTable, output: str, quarantine: str, own_id: str, batch_id: int) -> None:
-    """Load one micro-batch of distinct feed messages for ``route``.
+    """Load the messages of one micro-batch that are for ``route`` and that no earlier one held.
 
     ``own_id`` tells streams that share a store apart: a replayed batch replaces its own rows
     and no other stream's.
     """
     load_id = f"stream-{own_id}-{batch_id}"
-    mine = materialize(batch.where(F.col("route") == F.lit(route)).select("feed_seq", "record"), "feed-batch")
+    mine = batch.where(F.col("route") == F.lit(route)).select("feed_seq", "record").dropDuplicates(["feed_seq"])
+    mine = materialize(mine, "feed-batch")
+    first, last = mine.agg(F.min("feed_seq"), F.max("feed_seq")).first()
+    if first is not None:
+        near = F.col("feed_seq").between(first, last)
+        done = [earlier_batches(spark, root, "feed_seq bigint", batch_id).where(near) for root in (output, quarantine)]
+        mine = materialize(mine.join(done[0].unionByName(done[1]), "feed_seq", "left_anti"), "feed-batch-new")
     rec = F.col("record")
     mapped = P.mapped_columns(mine)
     type_bad = ((rec.getField("id").isNotNull() & ~is_uuid(rec.getField("id")))
@@ -111,15 +118,12 @@ def start_feed_import(spark: SparkSession, data_dir: str, feed: DataFrame, route
                       output: str, quarantine: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start loading a feed stream into ``route``'s schema of ``table``."""
     schema = P.resolve_route(spark, data_dir, route)
-    use_disk_state(spark)
-    distinct = feed.where(F.col("route") == F.lit(route)).dropDuplicates(["feed_seq"])
-
     own_id = stream_id(spark, checkpoint)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         import_micro_batch(spark, data_dir, batch, route, schema, table, output, quarantine, own_id, batch_id)
 
-    writer = distinct.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    writer = feed.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

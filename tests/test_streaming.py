@@ -12,7 +12,7 @@ from bulkframe.plans.copy_files import load_copy_csv_files
 from bulkframe.plans.loads import store_table
 from bulkframe.plans.lookups import lookup_all_requests
 from bulkframe.session import work_dir
-from bulkframe.sources.tables import read_table
+from bulkframe.sources.tables import path_exists, read_table
 from bulkframe.streaming import common
 from bulkframe.streaming.common import stream_id
 from bulkframe.streaming.copy_files import LOADED_SCHEMA, copy_csv_stream_load, start_copy_file_load
@@ -218,3 +218,20 @@ def test_a_new_stream_at_an_old_checkpoint_path_keeps_stored_rows(spark):
     assert 0 < one < both
     # A replayed batch replaces its own rows only.
     assert load(0, first) == both
+
+
+def test_a_late_copy_adds_nothing_and_the_stream_keeps_no_state(spark):
+    folder = data_dir("odd")
+    feed = read_table(spark, folder, "product_feed").where("route = 'north-shop'").dropDuplicates(["feed_seq"])
+    src, out, cp = (work_dir(spark, n) for n in ("feed-src", "feed-out", "feed-cp"))
+    table, results = store_table(spark, f"{out}/store"), []
+    split_into_files(feed, src, "feed_seq", 3)
+    for _ in range(2):
+        common.run_to_end(start_feed_import(spark, folder, common.folder_stream(spark, src, feed.schema, 1), "north-shop",
+                                            table, f"{out}/appended", f"{out}/q", cp))
+        results.append((spark_rows(common.read_batches(spark, f"{out}/appended", OUTPUT_SCHEMA)), table.read().count(),
+                        common.read_batches(spark, f"{out}/q", QUARANTINE_SCHEMA).count()))
+        # Every message again, long after its first delivery.
+        feed.orderBy("feed_seq").coalesce(1).write.mode("append").parquet(src)
+    assert results[0] == results[1] and results[0][1] > 0
+    assert not path_exists(spark, f"{cp}/state")
