@@ -18,7 +18,8 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 TABLES = ["tenant_routes", "makers", "product_store", "load_manifest", "product_feed", "lookup_keys",
-          "copy_files", "bulk_calls", "events"]
+          "copy_files", "bulk_calls", "events", "lookup_calls", "purchase_orders", "settlements", "settlement_keys",
+          "lineitem", "orders", "customer"]
 
 
 def data_root() -> Path:
