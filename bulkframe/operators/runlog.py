@@ -63,6 +63,16 @@ class CallTimer:
             log.warning("could not append to the run log", exc_info=True)
 
 
+def append_calls(calls: DataFrame, log_root: str | None = None) -> None:
+    """Log many calls at once. ``calls`` has some of the run log's columns; the others are NULL, and ids are drawn."""
+    known = {name: F.col(name) for name in calls.columns} | {"call_id": F.xxhash64(F.uuid())}
+    rows = calls.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RUN_LOG_SCHEMA])
+    try:
+        rows.write.mode("append").parquet(log_root or default_log_root(calls.sparkSession))
+    except Exception:  # a metrics failure never fails the calls
+        log.warning("could not append to the run log", exc_info=True)
+
+
 def read_run_log(spark: SparkSession, log_root: str | None = None) -> DataFrame:
     from bulkframe.sources.tables import path_exists
 
