@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bulkframe.functions.values import is_uuid
 from bulkframe.operators.skew import quoted, keyed_join
@@ -71,6 +72,8 @@ def cast_keys(keys: DataFrame, target: DataFrame, on: Sequence[str], uuid_column
               position: str | None = None) -> DataFrame:
     """Keys cast to the target columns' types; a key outside a type is an error.
 
+    So is a number that the type can't hold exactly, such as 1.5 for an integer column, and a boolean for a
+    column that isn't one.
     UUID columns (text) accept either case and compare lower-cased. The target is never cast.
     """
     cols = []
@@ -84,6 +87,12 @@ def cast_keys(keys: DataFrame, target: DataFrame, on: Sequence[str], uuid_column
             cast = src.try_cast(dtype)
             if dtype.simpleString() == "string":
                 cast = src.cast("string")
+        given = keys.schema[c].dataType
+        if isinstance(given, T.NumericType) and isinstance(dtype, T.NumericType):
+            # Compared in the key's own type, where a cast that lost nothing gives the same number back.
+            cast = F.when(cast.try_cast(given) == src, cast)
+        elif isinstance(given, T.BooleanType) != isinstance(dtype, T.BooleanType) and dtype != T.StringType():
+            cast = F.when(F.lit(isinstance(given, T.StringType)), cast)
         bad = bad | (src.isNotNull() & cast.isNull())
         cols.append((c, cast))
     if keys.where(bad).limit(1).count():

@@ -111,19 +111,26 @@ def with_batches(rows: DataFrame, starts: DataFrame, order_by: str, partition_by
     return placed.join(small(cells), [*partition_by, "_bf_cell"]).where(hit).select(*[F.col(f"`{c}`") for c in rows.columns], "batch_no")
 
 
+# Batches that one row is expanded into at once.
+BATCHES_PER_ROW = 1 << 20
+
+
 def batch_ranges(counts: DataFrame, rows_col: str, batch_size: int, keys: list[str]) -> DataFrame:
     """Expand per-group row counts into consecutive batches of at most ``batch_size`` rows.
 
     Positions are consecutive, so each batch's range follows from the count alone and no
-    row needs to be numbered.
+    row needs to be numbered. The batches of a large group are listed by many tasks.
     """
     if batch_size <= 0:
         raise ValueError("batch size must be positive")
     b = F.lit(batch_size).cast("bigint")
     n = F.col(rows_col).cast("bigint")
-    exploded = counts.where(n > 0).select(
-        *keys, n.alias("_bf_n"),
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.ceil(n / b).cast("bigint"))).alias("batch_no"))
+    # Whole-number division: doubles would round the largest counts.
+    sized = counts.where(n > 0).select(*keys, n.alias("_bf_n"), F.expr(f"({rows_col} - 1) div {batch_size} + 1").cast("bigint").alias("_bf_batches"))
+    parts = sized.select("*", F.explode(F.expr(f"sequence(0L, (_bf_batches - 1) div {BATCHES_PER_ROW})")).alias("_bf_part"))
+    first_batch = F.col("_bf_part") * BATCHES_PER_ROW + 1
+    exploded = parts.repartition(*keys, "_bf_part").select(*keys, "_bf_n", F.explode(F.sequence(
+        first_batch, F.least(first_batch + (BATCHES_PER_ROW - 1), "_bf_batches"))).alias("batch_no"))
     first = (F.col("batch_no") - 1) * b + 1
     last = F.least(F.col("batch_no") * b, F.col("_bf_n"))
     return exploded.select(*keys, "batch_no", first.alias("first_position"), last.alias("last_position"),

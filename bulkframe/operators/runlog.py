@@ -101,6 +101,33 @@ def summarize(calls: DataFrame) -> DataFrame:
         .cast("bigint").alias("batches"))
 
 
+# Items a quantile sketch keeps. At 2,000 its rank error is far below one percent.
+SKETCH_ITEMS = 2_000
+
+
+def daily_durations(calls: DataFrame) -> DataFrame:
+    """One row per operation and UTC day with successful calls: ``operation, day, n, sketch``.
+
+    The sketch is a mergeable summary of the day's durations, from which quantiles of any set of days follow.
+    """
+    day = F.date_from_unix_date(F.expr("cast(unix_micros(started_at) div 86400000000 as int)"))
+    timed = once_per_call(calls).where((F.col("outcome") == "success") & F.col("duration_ms").isNotNull() & ~F.isnan("duration_ms"))
+    return timed.groupBy("operation", day.alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.kll_sketch_agg_double("duration_ms", F.lit(SKETCH_ITEMS)).alias("sketch"))
+
+
+def duration_trend(summaries: DataFrame, days: int) -> DataFrame:
+    """Each day's median and 95th percentile beside those of the ``days`` days before it, from daily summaries alone."""
+    def quantiles(prefix: str) -> list:
+        return [F.kll_sketch_get_quantile_double(f"{prefix}sketch", F.lit(q)).alias(f"{prefix}{name}") for name, q in (("p50", 0.5), ("p95", 0.95))]
+
+    later = summaries.select("operation", F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days))).alias("day"), "n", "sketch")
+    base = later.join(summaries.select("operation", "day"), ["operation", "day"], "left_semi").groupBy("operation", "day").agg(
+        F.sum("n").alias("base_n"), F.kll_merge_agg_double("sketch").alias("base_sketch"))
+    return summaries.join(base, ["operation", "day"], "left").select(
+        "operation", "day", "n", *quantiles(""), F.coalesce("base_n", F.lit(0)).cast("bigint").alias("base_n"), *quantiles("base_"))
+
+
 def duration_quantiles(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """n, p50, p95 and p99 of call durations by ``(operation, outcome)``.
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkframe.operators import runlog
+from bulkframe.operators.runlog import daily_durations, duration_trend
 from bulkframe.operators.skew import keyed_join
+from bulkframe.session import work_dir
 from bulkframe.sources.tables import read_table
 
 
@@ -122,3 +124,14 @@ def tenant_store_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("load_id", "batch_no").alias("batches"),
         F.min("updated_at").alias("first_update"),
         F.max("updated_at").alias("last_update"))
+
+
+def call_duration_trend(spark: SparkSession, data_dir: str, days: int = 28, output: str | None = None) -> DataFrame:
+    """Day by day, how long bulk calls took against the ``days`` days before.
+
+    Only successful calls count. The daily summaries are stored under ``output``, where they answer any other
+    range of days too; the trend itself reads nothing else.
+    """
+    output = output or work_dir(spark, "call-durations")
+    daily_durations(read_table(spark, data_dir, "bulk_calls")).write.parquet(output)
+    return duration_trend(spark.read.parquet(output), days)

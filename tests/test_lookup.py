@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bulkframe.operators.lookup import bulk_lookup, cast_keys
 from bulkframe.sources.store import PartitionedTable
@@ -69,19 +72,26 @@ def test_null_keys_fail_before_any_join(spark):
     assert "None" not in str(err.value)
 
 
-def test_keys_take_the_target_type(spark):
-    target = spark.createDataFrame([("A-1", "12.345", "label", 3, "p")],
-                                   "sku string, amount string, label string, generated_value int, payload string")
-    target = target.withColumn("amount", F.col("amount").cast("decimal(12,3)"))
-    keys = spark.createDataFrame([("A-1", 12.345, "label", "3")], "sku string, amount double, label string, generated_value string")
-    on = ["sku", "amount", "label", "generated_value"]
-    typed = cast_keys(keys, target, on)
-    assert [f.dataType.simpleString() for f in typed.schema.fields] == ["string", "decimal(12,3)", "string", "int"]
-    assert payloads(bulk_lookup(target, typed, on)) == ["p"]
-    bad = spark.createDataFrame([("A-1", 1.0, "label", "three", 1)], "sku string, amount double, label string, generated_value string, pos int")
-    with pytest.raises(BulkError) as err:
-        cast_keys(bad, target, on, position="pos")
-    assert err.value.position == 1
+SHELVES = "aisle smallint, height decimal(6,2), opened date, cold boolean, payload string"
+
+
+@pytest.mark.parametrize("column,key,found", [
+    ("aisle", "7", "top"), ("aisle", 7.0, "top"), ("aisle", 7, "top"), ("height", 2.25, "top"), ("height", "02.250", "top"),
+    ("opened", "2025-03-01", "top"), ("cold", "true", "top"), ("aisle", 8, None),
+    ("aisle", 7.5, BulkError), ("aisle", True, BulkError), ("aisle", 70_000, BulkError), ("aisle", "seven", BulkError),
+    ("height", 123456.0, BulkError), ("opened", "2025-02-30", BulkError), ("cold", 1, BulkError)])
+def test_a_key_fits_its_column_or_fails_the_lookup(spark, column, key, found):
+    shelves = spark.createDataFrame([(7, Decimal("2.25"), dt.date(2025, 3, 1), True, "top"), (1, Decimal("1.00"), None, False, "low")], SHELVES)
+    keys = spark.createDataFrame([(1, None), (2, key)], T.StructType([
+        T.StructField("pos", T.IntegerType()), T.StructField(column, spark.createDataFrame([(key,)]).schema[0].dataType)]))
+    if found is BulkError:
+        with pytest.raises(BulkError) as err:
+            cast_keys(keys, shelves, [column], position="pos")
+        assert err.value.position == 2 and str(key) not in str(err.value).split()
+    else:
+        typed = cast_keys(keys.where("pos = 2"), shelves, [column])
+        assert typed.schema[column].dataType == shelves.schema[column].dataType
+        assert payloads(bulk_lookup(shelves, typed, [column])) == ([found] if found else [])
 
 
 def test_uuid_keys_accept_either_case(spark):

@@ -64,3 +64,11 @@ def test_batches_found_by_range_equal_those_of_positions(spark, monkeypatch, mos
     rows = spark.createDataFrame([(g, k) for g, ks in seqs.items() for k in ks], "g string, k bigint").repartition(5)
     got = {(r["g"], r["k"]): r["batch_no"] for r in with_batches(rows, batch_starts(rows, "k", ["g"], 7), "k", ["g"]).collect()}
     assert got == {(g, k): i // 7 + 1 for g, ks in seqs.items() for i, k in enumerate(ks)}
+
+
+def test_a_huge_group_lists_its_batches(spark, monkeypatch):
+    monkeypatch.setattr(positions, "BATCHES_PER_ROW", 1000)
+    counts = spark.createDataFrame([("huge", 3 * 10 ** 15 + 1), ("small", 5), ("none", 0)], "g string, n bigint")
+    found = batch_ranges(counts, "n", 10 ** 11, ["g"])
+    got = {r["g"]: tuple(r)[1:] for r in found.groupBy("g").agg(F.count("*"), F.countDistinct("batch_no"), F.sum("rows"), F.max("last_position")).collect()}
+    assert got == {"huge": (30_001, 30_001, 3 * 10 ** 15 + 1, 3 * 10 ** 15 + 1), "small": (1, 1, 5, 5)}
