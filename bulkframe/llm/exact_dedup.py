@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bulkframe.llm.dropping import text_digest, without_rows
+from bulkframe.llm.dropping import with_row_names, without_rows
+from bulkframe.session import materialize
 
 SALTS = 16
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -33,11 +34,11 @@ def _id_of(rank: Column) -> Column:
     return F.when(behind > 0, (F.expr(_TOP) - behind).cast("bigint"))
 
 
-def _decisions(docs: DataFrame, id_col: str, text_col: str, salts: int = SALTS) -> DataFrame:
-    """The columns of ``exact_duplicates`` and ``text_digest``, a digest of the text with its white space."""
+def _decisions(docs: DataFrame, id_col: str, text_col: str, salts: int = SALTS, carried: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of ``exact_duplicates`` and those ``carried`` along."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text"))
-            .select("doc_id", _rank(F.col("text"), F.col("doc_id")).alias("rank"), text_digest(F.col("text")).alias("text_digest"),
+    rows = (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text"), *carried)
+            .select("doc_id", *carried, _rank(F.col("text"), F.col("doc_id")).alias("rank"),
                     F.regexp_replace("text", WHITE_SPACE, "").alias("content"))
             .withColumn("digest", F.sha2("content", 256)))
     salted = (rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
@@ -53,10 +54,10 @@ def _decisions(docs: DataFrame, id_col: str, text_col: str, salts: int = SALTS)
               .select("digest", "best",
                       F.when(F.col("contents") > 1, F.raise_error(F.lit("different texts share a digest")).cast("bigint"))
                       .otherwise(F.col("group_size")).alias("group_size")))
-    members = rows.select("doc_id", "rank", "digest", "text_digest")
+    members = rows.select("doc_id", *carried, "rank", "digest")
     return members.join(groups, "digest").select(
         "doc_id", _id_of(F.col("best")).alias("keep_id"), "group_size",
-        (F.col("rank") == F.col("best")).alias("kept"), F.col("digest").alias("text_sha256"), "text_digest")
+        (F.col("rank") == F.col("best")).alias("kept"), F.col("digest").alias("text_sha256"), *carried)
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -69,12 +70,22 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     and all get the same answer. Other columns of ``docs`` are ignored, whatever their names.
     An empty table gives an empty result.
     """
-    return _decisions(docs, id_col, text_col, salts).drop("text_digest")
+    return _decisions(docs, id_col, text_col, salts)
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that ``exact_duplicates`` drops; columns stay as they are."""
-    return without_rows(docs, _decisions(docs, id_col, text_col).where(~F.col("kept")), id_col, text_col)
+    """``docs`` with one row of each group of equal texts, the one that stays in ``exact_duplicates``; columns stay.
+
+    Of rows that repeat both, or have no id and equally long texts, one stays.
+    """
+    named, name = with_row_names(docs)
+    rows = named.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(name).alias("row"))
+    judged = materialize(_decisions(rows, "doc_id", "text", carried=("row",)).select("row", "kept", "text_sha256", "group_size"), "judged-copies")
+    # Only a group with copies can have several rows that would stay.
+    ahead = judged.where("kept AND group_size > 1")
+    chosen = ahead.groupBy("text_sha256").agg(F.min("row").alias("chosen"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    behind = ahead.join(chosen, "text_sha256").where("row <> chosen").select("row")
+    return without_rows(named, name, judged.where("NOT kept").select("row").union(behind))
 
 
 def exact_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

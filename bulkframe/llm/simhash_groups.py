@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkframe.llm.components import component_roots
-from bulkframe.llm.dropping import text_digest, without_rows
+from bulkframe.llm.dropping import with_row_names, without_rows
 from bulkframe.session import materialize
 
 SHINGLE_WORDS = 3
@@ -121,7 +121,7 @@ def wildcard_keys(bits: Column, distance: int) -> Column:
 
 
 def _with_components(prints: DataFrame, distance: int) -> DataFrame:
-    """Add ``component_id`` to written rows of ``doc_id`` and ``print``; other columns stay."""
+    """Add ``component_id``, and ``root`` that tells components apart, to written rows of ``doc_id`` and ``print``; other columns stay."""
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     keyed = distinct.select("print", F.explode(wildcard_keys(F.col("print"), distance)).alias("key"))
     links = (keyed.repartition("key").sortWithinPartitions("key", "print")
@@ -130,7 +130,7 @@ def _with_components(prints: DataFrame, distance: int) -> DataFrame:
     placed = (distinct.join(roots, distinct["print"] == roots["node"], "left")
               .select("print", "first_id", F.coalesce("root", "print").alias("root")))
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    answers = placed.join(smallest, "root").select("print", "component_id")
+    answers = placed.join(smallest, "root").select("print", "root", "component_id")
     return prints.join(answers, "print")
 
 
@@ -152,11 +152,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the document of smallest id of each near-duplicate group; columns stay."""
-    prints = materialize(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), fingerprint(F.col(text_col), SHINGLE_WORDS).alias("print"),
-                                     text_digest(F.col(text_col)).alias("text_digest")), "fingerprints")
-    dropped = _with_components(prints, MAX_DISTANCE).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return without_rows(docs, dropped, id_col, text_col)
+    """``docs`` with one row of each near-duplicate group, that of the smallest id; columns stay.
+
+    Rows without an id stay only where their group has no other, and of rows that share the id one stays.
+    """
+    named, name = with_row_names(docs)
+    prints = materialize(named.select(F.col(id_col).cast("bigint").alias("doc_id"), fingerprint(F.col(text_col), SHINGLE_WORDS).alias("print"),
+                                      F.col(name).alias("row")), "fingerprints")
+    grouped = materialize(_with_components(prints, MAX_DISTANCE).select("root", "row", "doc_id"), "near-copies")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
+    chosen = grouped.groupBy("root").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("root", "first.row")
+    behind = grouped.join(chosen.withColumnRenamed("row", "chosen"), "root").where("row <> chosen").select("row")
+    return without_rows(named, name, behind)
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

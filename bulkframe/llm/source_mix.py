@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bulkframe.operators.positions import with_positions
+from bulkframe.llm.dropping import with_row_names
 from bulkframe.session import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -122,16 +123,18 @@ def _drawn(units: DataFrame, level: int, land: bool = False) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
-                most_copies: int = MOST_COPIES, block_rows: int = BLOCK_ROWS) -> DataFrame:
+                most_copies: int = MOST_COPIES, block_rows: int = BLOCK_ROWS, row_name: str | None = None) -> DataFrame:
     """How often each document is taken: ``doc_id, size, source, source_size, target, copies``.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored. The size of a text
     is its number of words, 0 for null and white space; such documents are never taken. No
     document is taken more than ``most_copies`` times. Draws depend on the documents alone, so
-    that reruns agree. Repeated rows are drawn each on its own, and may get different answers.
+    that reruns agree. Repeated rows are drawn each on its own, and may get different answers; a column
+    ``row_name`` that tells them apart comes back as ``row``.
     """
+    carried = [F.col(row_name).alias("row")] if row_name else []
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
-    base = materialize(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("tie")), "sizes")
+    base = materialize(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("tie"), *carried), "sizes")
     totals = materialize(base.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents")), "sources")
     targets = source_targets(totals.select("source", "source_size"), weights, total_share, most_copies)
     rates = (targets.join(totals.select(F.col("source").alias("_s"), "documents"), F.col("source").eqNullSafe(F.col("_s")))
@@ -156,18 +159,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share
     result = _drawn(last, level, land=True)
     for part in decided:
         result = result.unionByName(part)
-    return result.select("doc_id", "size", "source", "source_size", "target",
+    return result.select(*["row"] * len(carried), "doc_id", "size", "source", "source_size", "target",
                          (F.col("whole") + F.round("chance")).cast("bigint").alias("copies"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: dropped, kept or repeated; columns stay.
-
-    Rows that share an id are all taken as often as the most taken of them.
-    """
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_taken_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)
+    """``docs`` as the mix takes them: each row dropped, kept or repeated on its own; columns stay."""
+    named, name = with_row_names(docs)
+    copies = f"{name}_copies"
+    taken = mix_sources(named, row_name=name).where("copies > 0").select(F.col("row").alias(name), F.col("copies").cast("int").alias(copies))
+    columns = [F.col("`" + column.replace("`", "``") + "`") for column in docs.columns]
+    return named.join(taken, name).select(*columns, F.explode(F.sequence(F.lit(1), F.col(copies))).alias(copies)).select(*columns)
 
 
 def mixed_document_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
