@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bulkframe.operators.positions import with_positions
 from bulkframe.llm.dropping import with_row_names
+from bulkframe.operators.positions import with_positions
 from bulkframe.session import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -85,12 +85,33 @@ def _flight(units: list[list[float]], rng: random.Random, count_too: bool) -> No
             active = [u for u in active if 0 < u[0] < 1]
 
 
+def close_gap(taken: np.ndarray, sizes: np.ndarray, gap: float) -> None:
+    """Exchange documents until those taken have ``gap`` more words, or no exchange of one for another comes closer."""
+    while abs(gap) >= 1:
+        # A document of size 0 at the front of each side stands for none.
+        out, into = np.flatnonzero(taken), np.flatnonzero(~taken)
+        into = into[np.argsort(sizes[into], kind="stable")]
+        less, more = np.append(0.0, sizes[out]), np.append(0.0, sizes[into])
+        above = np.minimum(np.searchsorted(more, less + gap), len(more) - 1)
+        choices = np.stack([above, np.maximum(above - 1, 0)])
+        left = gap - (more[choices] - less)
+        side, i = np.unravel_index(np.argmin(np.abs(left)), left.shape)
+        if abs(left[side, i]) >= abs(gap):
+            return
+        gap, j = left[side, i], choices[side, i]
+        if i:
+            taken[out[i - 1]] = False
+        if j:
+            taken[into[j - 1]] = True
+
+
 def balanced_draw(probabilities: Sequence[float], sizes: Sequence[float], seed: int, land: bool) -> list[float]:
     """Probabilities after the flight; with ``land`` all are 0 or 1.
 
     Landing gives up the number of documents first and keeps the words, largest document first,
     using ``RESERVE`` small documents that were left out of the flight; the last one undecided
-    is rounded.
+    is rounded. Exchanges of single documents then close the gap that this leaves, which matters where a
+    source has few of them.
     """
     units = [[float(p), float(s)] for p, s in zip(probabilities, sizes)]
     rng = random.Random(seed)
@@ -102,9 +123,13 @@ def balanced_draw(probabilities: Sequence[float], sizes: Sequence[float], seed:
     spare = set(some[:RESERVE])
     _flight([u for i, u in enumerate(units) if i not in spare], rng, True)
     _flight([units[i] for i in reversed(by_size)], rng, False)
-    for u in units:
-        u[0] = float(u[0] >= 0.5)
-    return [u[0] for u in units]
+    drawn = np.array([u[0] >= 0.5 for u in units], bool)
+    # Documents that were certain to be taken or left stay so.
+    open_ones = np.array([i for i, p in enumerate(probabilities) if _EDGE < p < 1 - _EDGE and sizes[i] > 0], int)
+    taken, open_sizes = drawn[open_ones], np.asarray(sizes, float)[open_ones]
+    close_gap(taken, open_sizes, float(np.asarray(probabilities, float)[open_ones] @ open_sizes - open_sizes[taken].sum()))
+    drawn[open_ones] = taken
+    return drawn.astype(float).tolist()
 
 
 def _seed(*parts: object) -> int:

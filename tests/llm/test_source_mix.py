@@ -59,3 +59,14 @@ def test_draw_keeps_number_and_size():
     assert sum(0 < p < 1 for p in drawn) <= 2
     assert sum(drawn) == pytest.approx(150)
     assert sum(p * s for p, s in zip(drawn, sizes)) == pytest.approx(0.3 * sum(sizes))
+
+
+def test_sources_with_few_documents_meet_their_target(spark):
+    """Fifty sources of ten documents each, whose sizes differ a hundredfold."""
+    rows = [(i, "w " * (20 + (i * i * 7919) % 1980), f"s{i % 50}") for i in range(500)]
+    taken, target = {}, {}
+    for r in mix_sources(documents(spark, rows)).collect():
+        taken[r.source] = taken.get(r.source, 0) + r.size * r.copies
+        target[r.source] = r.target
+    misses = sorted(abs(taken[s] - target[s]) / target[s] for s in target)
+    assert misses[25] < 0.005 and misses[-1] < 0.03, misses
