@@ -30,10 +30,13 @@ def listed_periods(entries: DataFrame) -> DataFrame:
 
     An entry has ``pattern``, ``category``, ``listed`` (true: put on the list, false: taken off) and
     ``effective_at``, and holds until the next one for its pattern and category; the last one has
-    no end. Of entries at one instant, one that lists wins. Entries lacking a value are ignored.
+    no end. Of entries at one instant, one that lists wins. Hosts match in any case, paths only in their
+    own. Entries lacking a value or a host are ignored.
     """
-    dated = (entries.where("pattern IS NOT NULL AND category IS NOT NULL AND listed IS NOT NULL AND effective_at IS NOT NULL")
-             .groupBy(F.lower("pattern").alias("pattern"), "category", "effective_at").agg(F.max("listed").alias("listed")))
+    host = F.lower(F.trim(F.substring_index("pattern", "/", 1)))
+    pattern = F.concat(host, F.regexp_extract(F.rtrim("pattern"), r"(?s)/.*", 0))
+    dated = (entries.where((host != "") & F.expr("pattern IS NOT NULL AND category IS NOT NULL AND listed IS NOT NULL AND effective_at IS NOT NULL"))
+             .groupBy(pattern.alias("pattern"), "category", "effective_at").agg(F.max("listed").alias("listed")))
     following = F.lead("effective_at").over(Window.partitionBy("pattern", "category").orderBy("effective_at"))
     return (dated.withColumn("listed_until", following).where("listed")
             .select("pattern", "category", F.col("effective_at").alias("listed_from"), "listed_until"))

@@ -32,6 +32,13 @@ def test_matches_a_replay(spark):
         assert got[i] == (bool(want), want)
 
 
+def test_paths_keep_their_case_and_blank_entries_cover_nothing(spark):
+    urls = ["http://example.com/Bad", "http://EXAMPLE.com/Bad?q", "http://example.com/bad", None, "no url", "file:///x"]
+    captures = spark.createDataFrame([(i, url, DAY, None) for i, url in enumerate(urls)], CAPTURE)
+    entries = spark.createDataFrame([(pattern, "spam", True, DAY, None) for pattern in ("Example.com/Bad", "", "  ", "/x")], ENTRY)
+    assert sorted(r.capture_id for r in screen_captures(captures, entries).where("blocked").collect()) == [0, 1]
+
+
 def test_odd_rows(spark):
     captures = [(1, None, DAY, None), (2, "not a url", DAY, None), (3, "http://BAD.example.com.:80/", DAY, None), (None, "http://bad.example.com", DAY, None),
                 (4, "http://user@bad.example.com#x", None, None), (3, "http://BAD.example.com.:80/", DAY, None), (5, "http://notbad.example.com/", DAY, None)]
