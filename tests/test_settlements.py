@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from decimal import Context, Decimal
+from decimal import Context
 
 import pytest
 
