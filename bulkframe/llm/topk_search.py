@@ -1,13 +1,14 @@
 """Exact top-k search by BM25, with block-max pruning in every shard.
 
-Each task indexes the documents it reads as shards of its own. Documents of a shard lie in blocks
-of similar texts, and for each block the index keeps the largest weight that any of its documents
-gives a term. That bounds what a block can score, so blocks that can't reach a query's k-th best
-score so far are never scored. Weights use document counts and lengths of the whole corpus, so
-the best of all shards, merged, are exactly the best overall.
+Every document is split into words once, and shards of documents are stored as postings. Documents
+of a shard lie in blocks of similar texts, and the largest weight that any document of a block gives
+a term bounds what the block can score, so blocks that can't reach a query's k-th best score so far
+are never scored. Weights use document counts and lengths of the whole corpus, so the best of all
+shards, merged, are exactly the best overall.
 
-Queries come in blocks of bounded size. Those of a block are scored together: frequent terms as
-matrices, rare ones through their postings.
+Queries come in blocks of bounded size, each of which reads the stored shards. Those of a block are
+scored together: frequent terms as matrices, rare ones through their postings. Matrices are
+multiplied in single precision first, and in double precision where a result can pass.
 
 Documents are searched in shares that grow from a single shard to most of the table. A query's k-th
 best result so far is the bar for the next share, whose tasks return only what passes it. So a query
@@ -16,10 +17,11 @@ gets a few times k rows from each share, however many tasks there are.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -35,9 +37,12 @@ QUERY_BYTES = 32 << 20
 SHARD_ROWS = 4096
 BLOCK_ROWS = 128
 QUERY_ROWS = 256
+RARE_ROWS = 16
 DENSE_TERMS = 768
 TERMS_PER_PART = 1 << 14
 SHARE_GROWTH = 8
+ROUGH_ERROR = 1e-3
+INDEX_SCHEMA = "ids binary, lengths binary, words binary, frequency binary, rows binary, counts binary"
 _PUNCTUATION = b".,;:!?\"'()[]{}<>"
 
 
@@ -70,13 +75,22 @@ def read_queries(rows: list[tuple[int, bytes | None]]) -> Queries:
                    np.array([n for c in counts for n in c.values()], float))
 
 
-def _postings(texts: list[bytes], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Document, term and count of every term that queries have, and the documents' lengths."""
+def index_shard(ids: np.ndarray, texts: list[bytes]) -> dict[str, bytes]:
+    """A shard's postings by word: ``rows`` documents and their ``counts``, ``frequency`` of them for each of ``words``."""
     words = [terms_of(t) for t in texts]
     lengths = np.array([len(w) for w in words], np.int64)
-    found = np.fromiter((numbers.get(w, -1) for d in words for w in d), np.int64, lengths.sum())
-    keys, counts = np.unique((np.repeat(np.arange(len(texts)), lengths) * len(numbers) + found)[found >= 0], return_counts=True)
-    return keys // max(1, len(numbers)), keys % max(1, len(numbers)), counts, lengths
+    numbers: defaultdict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    found = np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.int64, lengths.sum())
+    keys, counts = np.unique(found * len(texts) + np.repeat(np.arange(len(texts)), lengths), return_counts=True)
+    frequency = np.bincount(keys // max(1, len(texts)), minlength=len(numbers))
+    return {"ids": ids.tobytes(), "lengths": lengths.tobytes(), "words": b" ".join(numbers), "frequency": frequency.astype(np.int32).tobytes(),
+            "rows": (keys % max(1, len(texts))).astype(np.int32).tobytes(), "counts": counts.astype(np.int32).tobytes()}
+
+
+def _terms(words: bytes, numbers: dict[bytes, int]) -> np.ndarray:
+    """The queries' number of each word, -1 for words that no query has."""
+    return np.fromiter(map(numbers.get, words.split(), repeat(-1)), np.int64)
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -103,9 +117,12 @@ class TopResults:
         return np.nonzero((self.scores > 0) & ((self.scores != self.bar_scores) | (self.ids != self.bar_ids)))
 
 
-def search_shard(ids: np.ndarray, texts: list[bytes], queries: Queries, top: TopResults) -> None:
-    """Add a shard's documents to ``top``."""
-    doc, term, count, lengths = _postings(texts, queries.numbers)
+def search_shard(shard: dict[str, bytes], queries: Queries, top: TopResults) -> None:
+    """Add the documents of a shard from :func:`index_shard` to ``top``."""
+    ids, lengths = np.frombuffer(shard["ids"], np.int64), np.frombuffer(shard["lengths"], np.int64)
+    term = np.repeat(_terms(shard["words"], queries.numbers), np.frombuffer(shard["frequency"], np.int32))
+    asked = term >= 0
+    doc, term, count = np.frombuffer(shard["rows"], np.int32)[asked], term[asked], np.frombuffer(shard["counts"], np.int32)[asked]
     impact = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / queries.mean_length))
     frequency = np.bincount(term, minlength=len(queries.numbers))
     frequent = np.argsort(-frequency, kind="stable")[:DENSE_TERMS]
@@ -125,9 +142,11 @@ def search_shard(ids: np.ndarray, texts: list[bytes], queries: Queries, top: Top
     is_dense = column[term] >= 0
     dense[column[term[is_dense]], doc[is_dense]] = impact[is_dense]
     highest = dense.reshape(len(frequent), blocks, BLOCK_ROWS).max(axis=2)
+    rough_dense = dense.astype(np.float32)
     by_term = np.flatnonzero(~is_dense)
     by_term = by_term[np.argsort(term[by_term], kind="stable")]
     first = np.searchsorted(term[by_term], np.arange(len(frequency) + 1))
+    rare_doc, rare_impact = doc[by_term], impact[by_term]
     for low in range(0, len(queries.ids), QUERY_ROWS):
         part = np.arange(low, min(low + QUERY_ROWS, len(queries.ids)))
         own = slice(queries.start[low], queries.start[part[-1] + 1])
@@ -137,9 +156,15 @@ def search_shard(ids: np.ndarray, texts: list[bytes], queries: Queries, top: Top
         in_matrix = column[wanted] >= 0
         matrix[query[in_matrix], column[wanted[in_matrix]]] = weight[in_matrix]
         hits = first[wanted + 1] - first[wanted]
-        posting = by_term[_ranges(first[wanted], hits)]
-        rare = np.bincount(np.repeat(query, hits) * dense.shape[1] + doc[posting], np.repeat(weight, hits) * impact[posting],
-                           len(part) * dense.shape[1]).reshape(len(part), -1)
+        rare = np.empty((len(part), dense.shape[1]))
+        # A few queries at a time, so that their postings stay in the processor's cache.
+        for few in range(0, len(part), RARE_ROWS):
+            to = min(few + RARE_ROWS, len(part))
+            its = slice(*np.searchsorted(query, (few, to)))
+            posting = _ranges(first[wanted[its]], hits[its])
+            rare[few:to] = np.bincount(np.repeat((query[its] - few) * dense.shape[1], hits[its]) + rare_doc[posting],
+                                       np.repeat(weight[its], hits[its]) * rare_impact[posting], (to - few) * dense.shape[1]).reshape(to - few, -1)
+        rough_matrix = matrix.astype(np.float32)
         bound = matrix @ highest + rare.reshape(len(part), blocks, BLOCK_ROWS).max(axis=2)
         for block in np.argsort(-bound.max(axis=0)):
             # A hair below the last results: their scores are rounded, and sums in another order differ in their last digits.
@@ -147,19 +172,30 @@ def search_shard(ids: np.ndarray, texts: list[bytes], queries: Queries, top: Top
             open_to = np.flatnonzero(bound[:, block] >= bar)
             here = slice(block * BLOCK_ROWS, min((block + 1) * BLOCK_ROWS, len(ids)))
             if len(open_to):
+                rough = rough_matrix[open_to] @ rough_dense[:, here] + rare[open_to, here]
+                # No summand is negative, so single precision is off by far less than this share of a score.
+                open_to = open_to[rough.max(axis=1) >= bar[open_to] * (1 - ROUGH_ERROR)]
                 scores = matrix[open_to] @ dense[:, here] + rare[open_to, here]
                 reach = (scores >= bar[open_to, None]).any(axis=1)
                 top.add(part[open_to[reach]], np.round(scores[reach], 9), ids[here])
 
 
+def _indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for low in range(0, len(batch), SHARD_ROWS):
+            shard = batch.iloc[low:low + SHARD_ROWS]
+            yield pd.DataFrame([index_shard(shard["doc_id"].to_numpy(np.int64), shard["text"].tolist())])
+
+
 def _document_counts(shared: Broadcast):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers = shared.value.numbers
         found, documents, words = np.zeros(len(numbers), np.int64), 0, 0
         for batch in batches:
-            _, term, _, lengths = _postings(batch["text"].tolist(), numbers)
-            found += np.bincount(term, minlength=len(numbers))
-            documents, words = documents + len(lengths), words + int(lengths.sum())
+            for shard in batch.itertuples():
+                term, lengths = _terms(shard.words, numbers), np.frombuffer(shard.lengths, np.int64)
+                found[term[term >= 0]] += np.frombuffer(shard.frequency, np.int32)[term >= 0]
+                documents, words = documents + len(lengths), words + int(lengths.sum())
         parts = range(0, len(found), TERMS_PER_PART)
         yield pd.DataFrame({"part": [-1, *range(len(parts))],
                             "counts": [np.array([documents, words]).tobytes(), *(found[i:i + TERMS_PER_PART].tobytes() for i in parts)]})
@@ -176,9 +212,8 @@ def _searched(shared: Broadcast, bar: Broadcast, results: int):
         queries = shared.value
         top = TopResults(*bar.value, results)
         for batch in batches:
-            for low in range(0, len(batch), SHARD_ROWS):
-                shard = batch.iloc[low:low + SHARD_ROWS]
-                search_shard(shard["doc_id"].to_numpy(np.int64), shard["text"].tolist(), queries, top)
+            for shard in batch.to_dict("records"):
+                search_shard(shard, queries, top)
         query, rank = top.found()
         yield pd.DataFrame({"query_id": np.array(queries.ids, np.int64)[query], "doc_id": top.ids[query, rank], "score": top.scores[query, rank]})
 
@@ -227,11 +262,13 @@ def search_documents(docs: DataFrame, queries: DataFrame, results: int = RESULTS
                         .agg(F.max("text").cast("binary").alias("text")), "queries")
     blocks = 1 + (asked.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0) // QUERY_BYTES
     nothing = spark.createDataFrame([], "query_id bigint, doc_id bigint, score double")
-    answers, shares = _best(nothing, results), _shares(texts)
+    answers = _best(nothing, results)
+    shares = [materialize(share.mapInPandas(_indexed, INDEX_SCHEMA), "search-index") for share in _shares(texts)]
+    index = reduce(DataFrame.union, shares).select("lengths", "words", "frequency")
     for block in range(blocks):
         rows = asked.where(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == block).collect()
         own = read_queries(sorted((r["doc_id"], bytes(r["text"] or b"")) for r in rows))
-        counted = texts.mapInPandas(_document_counts(spark.sparkContext.broadcast(own)), "part int, counts binary")
+        counted = index.mapInPandas(_document_counts(spark.sparkContext.broadcast(own)), "part int, counts binary")
         counts = {r["part"]: np.frombuffer(r["counts"], np.int64) for r in counted.groupBy("part").applyInPandas(_summed, "part int, counts binary").collect()}
         if not len(own.term) or not counts:
             continue

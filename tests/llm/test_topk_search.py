@@ -82,3 +82,21 @@ def test_smallest_ids_of_many_copies_win_wherever_they_are_searched(spark):
     rows = [(i, texts[i % 24]) for i in reversed(range(6000))]
     docs = documents(spark, rows).coalesce(1)
     check(docs, rows, docs.where("doc_id < 24"))
+
+
+def test_more_blocks_of_queries_do_not_read_the_documents_again(spark, monkeypatch):
+    rows = [(i, f"w{i % 7} w{i % 11} w{i % 13}") for i in range(300)]
+    docs = documents(spark, rows)
+    queries = docs.where("doc_id % 5 = 0")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    search_documents(docs.mapInPandas(counted, docs.schema), queries).collect()
+    for_one_block = read.value
+    monkeypatch.setattr(topk_search, "QUERY_BYTES", 200)
+    search_documents(docs.mapInPandas(counted, docs.schema), queries).collect()
+    assert 0 < for_one_block == read.value - for_one_block
